@@ -66,14 +66,26 @@ def _type_ok(t: Column, json_type: str) -> Column:
     return t.isNull() | (t == "VOID") | ok
 
 
-def _field_ok(v: Column, field: JsonField, prefix: str = "$") -> Column:
+def _paths(fields, prefix: str = "$"):
+    """(path, field) for every declared field, children included."""
+    for f in fields:
+        path = f"{prefix}.{f.name}"
+        yield path, f
+        yield from _paths(f.children, path)
+
+
+def _type_col(path: str) -> str:
+    return "_t" + path[1:].replace(".", "_")
+
+
+def _field_ok(field: JsonField, prefix: str = "$") -> Column:
     path = f"{prefix}.{field.name}"
-    t = _type_of(v, path)
+    t = F.col(_type_col(path))
     ok = _type_ok(t, field.json_type)
     if field.children:
         inner = F.lit(True)
         for child in field.children:
-            inner = inner & _field_ok(v, child, path)
+            inner = inner & _field_ok(child, path)
         ok = ok & (~t.startswith("OBJECT") | inner)
     return ok
 
@@ -81,9 +93,8 @@ def _field_ok(v: Column, field: JsonField, prefix: str = "$") -> Column:
 def _field_value(v: Column, field: JsonField, prefix: str = "$") -> Column:
     path = f"{prefix}.{field.name}"
     if field.children:
-        t = _type_of(v, path)
         return F.when(
-            t.startswith("OBJECT"),
+            F.col(_type_col(path)).startswith("OBJECT"),
             F.struct(*[_field_value(v, c, path).alias(c.name) for c in field.children]),
         )
     return F.try_variant_get(v, path, field.spark_type)
@@ -94,9 +105,12 @@ def decode_json_values(df: DataFrame, fields=ACTIVITY_JSON_FIELDS, value_col: st
 
     ``_good`` is true for good values; declared fields are null unless the value
     is good; ``_corrupt_record`` holds the value as text when it is not null and
-    not good. Other columns pass through unchanged.
+    not good. Other columns pass through unchanged. The value is parsed once and
+    each declared path's JSON type is probed once, in separate projections, so
+    the generated code stays small.
     """
     raw = F.col(value_col)
+    v = F.col("_v")
     parsed = df.withColumn(
         "_v",
         F.when(
@@ -104,11 +118,15 @@ def decode_json_values(df: DataFrame, fields=ACTIVITY_JSON_FIELDS, value_col: st
             F.try_parse_json(raw.cast("string")),
         ),
     )
-    v = F.col("_v")
-    good = F.schema_of_variant(v).startswith("OBJECT")
+    typed = parsed.select(
+        "*",
+        F.schema_of_variant(v).alias("_t"),
+        *[_type_col_expr(v, path) for path, _ in _paths(fields)],
+    )
+    good = F.col("_t").startswith("OBJECT")
     for f in fields:
-        good = good & _field_ok(v, f)
-    flagged = parsed.withColumn("_good", F.coalesce(good, F.lit(False)))
+        good = good & _field_ok(f)
+    flagged = typed.withColumn("_good", F.coalesce(good, F.lit(False)))
     out = [F.col(c) for c in df.columns]
     out += [F.when(F.col("_good"), _field_value(v, f)).cast(f.spark_type).alias(f.name) for f in fields]
     out += [
@@ -118,6 +136,10 @@ def decode_json_values(df: DataFrame, fields=ACTIVITY_JSON_FIELDS, value_col: st
     return flagged.select(*out)
 
 
+def _type_col_expr(v: Column, path: str) -> Column:
+    return _type_of(v, path).alias(_type_col(path))
+
+
 def json_type_name(t: Column) -> Column:
     """Map a variant type name to its JSON type: integer, number, string, boolean, object, array or null."""
     return (
