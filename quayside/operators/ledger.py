@@ -362,10 +362,3 @@ old AS (
   FROM ({BRONZE_LATEST_VERSION_SQL}) WHERE entry_id NOT IN (SELECT entry_id FROM inc))
 SELECT * FROM inc UNION ALL SELECT * FROM old
 """
-
-INCREMENTAL_LOOKBACK_LOAD_SQL = f"""
-SELECT s.* FROM ledger_entries s
-WHERE s.last_updated > {_MARK_SQL}
-   OR (s.last_updated >= {_MARK_SQL} - INTERVAL 3 DAY AND s.last_updated <= {_MARK_SQL}
-       AND NOT EXISTS (SELECT 1 FROM ledger_bronze b WHERE b.entry_id = s.entry_id AND b.last_updated = s.last_updated))
-"""
