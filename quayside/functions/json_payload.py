@@ -126,14 +126,26 @@ def decode_json_values(df: DataFrame, fields=ACTIVITY_JSON_FIELDS, value_col: st
     good = F.col("_t").startswith("OBJECT")
     for f in fields:
         good = good & _field_ok(f)
-    flagged = typed.withColumn("_good", F.coalesce(good, F.lit(False)))
-    out = [F.col(c) for c in df.columns]
-    out += [F.when(F.col("_good"), _field_value(v, f)).cast(f.spark_type).alias(f.name) for f in fields]
-    out += [
+    good = F.coalesce(good, F.lit(False))
+    # Types are already checked, so one cast of the whole object to the declared
+    # struct extracts every field (undeclared fields are ignored).
+    record_type = "struct<" + ",".join(f"`{f.name}`:{f.spark_type}" for f in fields) + ">"
+    record = F.try_variant_get(v, "$", record_type)
+    flagged = typed.select(*df.columns, good.alias("_ok"), record.alias("_rec"))
+    decoded = F.struct(
+        F.col("_ok").alias("_good"),
+        *[F.when(F.col("_ok"), F.col("_rec")[f.name]).alias(f.name) for f in fields],
+    )
+    # Emitting the decoded fields from a generator keeps them computed once:
+    # predicates on generator output are never pushed below it, so filters on
+    # ``_good`` or a field cannot copy the parse into the scan's filter.
+    out = flagged.select(*df.columns, F.inline(F.array(decoded)))
+    return out.select(
+        *[F.col(c) for c in df.columns],
+        *[F.col(f.name) for f in fields],
         F.col("_good"),
         F.when(raw.isNotNull() & ~F.col("_good"), raw.cast("string")).alias("_corrupt_record"),
-    ]
-    return flagged.select(*out)
+    )
 
 
 def _type_col_expr(v: Column, path: str) -> Column:
