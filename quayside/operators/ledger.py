@@ -48,11 +48,23 @@ def read_target(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
         raise
 
 
-def high_water_mark(target: DataFrame | None, column: str = CHANGE_COLUMN, initial: dt.datetime = INITIAL_MARK) -> Mark:
-    """Largest non-null change value of the target, else the initial value (one scalar aggregate)."""
+def high_water_mark(
+    target: DataFrame | None, column: str = CHANGE_COLUMN, initial: dt.datetime = INITIAL_MARK,
+    at_least: dt.datetime | None = None,
+) -> Mark:
+    """Largest non-null change value of the target, else the initial value (one scalar aggregate).
+
+    ``at_least`` is a value the mark is known to reach (the previous run's
+    mark). Only rows at or above it are aggregated, so file statistics skip
+    the rest of the table; if none qualify, the whole table is read.
+    """
     if target is None:
         return Mark(initial, "initial")
-    value = target.agg(F.max(column)).first()[0]
+    value = None
+    if at_least is not None:
+        value = target.where(F.col(column) >= _ts(at_least)).agg(F.max(column)).first()[0]
+    if value is None:
+        value = target.agg(F.max(column)).first()[0]
     if value is None:
         return Mark(initial, "initial")
     if value.tzinfo is None:

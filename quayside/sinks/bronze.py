@@ -100,18 +100,16 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 def unreferenced_files(
     spark: SparkSession, path: str, retain_hours: float, as_of: dt.datetime | None = None, fmt: str = "parquet",
 ) -> DataFrame:
-    """Files under ``path`` not read by the current table and older than ``retain_hours``.
+    """Files under ``path`` the current table does not reference, older than ``retain_hours``.
 
-    Report only: deleting is the table format's own command (``VACUUM`` for
-    Delta). A plain Parquet folder has no log, so every data file it lists is live.
+    Report only: deleting is the table format's own command. Delta answers
+    from its log (``VACUUM ... DRY RUN``). A plain Parquet folder has no log:
+    every data file it lists is part of the table, so only the listing is read
+    (file metadata, no row data) and nothing qualifies.
     """
-    files = list_files(spark, path).withColumn("table_path", F.lit(path))
-    live = read_target(spark, path, fmt)
-    if live is None:
-        return files.where(F.lit(False)).select("table_path", "path", "size_bytes", "modified_at")
-    live_paths = live.select(F.col("_metadata.file_path").alias("path")).distinct().withColumn("live", F.lit(True))
-    listing = files.join(live_paths, "path", "left").select(
-        "path", "table_path", "size_bytes", "modified_at",
-        (F.coalesce(F.col("live"), F.lit(False)) & ~is_log_path("path")).alias("live"),
+    if fmt == "delta":
+        return spark.sql(f"VACUUM delta.`{path}` RETAIN {retain_hours} HOURS DRY RUN")
+    listing = list_files(spark, path).select(
+        "path", F.lit(path).alias("table_path"), "size_bytes", "modified_at", (~is_log_path("path")).alias("live")
     )
     return retention_candidates(listing, retain_hours, as_of or dt.datetime.now(dt.timezone.utc))

@@ -12,6 +12,7 @@ idle for ``state_ttl``.
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 
 import pandas as pd
@@ -28,18 +29,18 @@ def _group_fn(window_us: int, ttl_ms: int):
         if state.hasTimedOut:
             state.remove()
             return
-        offsets, micros = ([], []) if not state.exists else (list(state.get[0]), list(state.get[1]))
+        seen = [] if not state.exists else sorted(zip(state.get[1], state.get[0]))
         keep = []
         for pdf in batches:
             rows = pdf.sort_values("offset")
             for off, ts, topic, part in zip(rows["offset"], rows["_us"], rows["topic"], rows["partition"]):
                 off, ts = int(off), int(ts)
-                retry = any(o < off and ts - window_us <= t <= ts for o, t in zip(offsets, micros))
-                if not retry:
+                lo = bisect.bisect_left(seen, (ts - window_us, -(1 << 62)))
+                hi = bisect.bisect_right(seen, (ts, 1 << 62))
+                if not any(o < off for _, o in seen[lo:hi]):
                     keep.append((topic, int(part), off))
-                offsets.append(off)
-                micros.append(ts)
-        state.update((offsets, micros))
+                bisect.insort(seen, (ts, off))
+        state.update(([o for _, o in seen], [t for t, _ in seen]))
         state.setTimeoutDuration(ttl_ms)
         if keep:
             yield pd.DataFrame(keep, columns=["topic", "partition", "offset"])
