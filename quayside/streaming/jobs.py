@@ -20,7 +20,7 @@ from quayside.streaming.windows import start_throughput
 
 TABLE = "default.bronze_table"
 # Tags the bronze job spec sets on its table.
-TAGS = {"project": "VendueTech", "environment": "development", "owner": "data_team"}
+TAGS = {"project": "ledger-lake", "environment": "development", "owner": "data_team"}
 EXPORT = "messages.parquet"
 # Per-partition starting offsets of a new JSON-topic stream.
 JSON_STARTS = {0: "earliest", 1: "earliest", 2: "earliest", 3: "earliest", 4: "latest", 5: 1000, 6: 1000, 7: 1000}
