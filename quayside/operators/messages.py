@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.times import iso_utc_timestamp, utc_date
 from quayside.functions.avro import AvroDecodeError, WriterSchema, header_magic, header_schema_id, reader_fields
 from quayside.functions.json_payload import ACTIVITY_JSON_FIELDS, decode_json_values, json_type_name
 from quayside.functions.ordering import running_max_before, top_k_per_group
@@ -124,7 +125,7 @@ def good_and_bad(spark: SparkSession, messages: DataFrame, schema_versions: Data
         F.col("_good").alias("good"),
         F.when(F.col("value").isNotNull() & ~F.col("_good"), F.lit("bad_json")).alias("reason"),
         "id", "account", "kind", "amount",
-        F.try_to_timestamp(F.col("occurred_at")).alias("occurred_at"),
+        iso_utc_timestamp("occurred_at").alias("occurred_at"),
     )
     av = decoded_avro(spark, messages, schema_versions)
     common = [
@@ -208,7 +209,7 @@ def payload_quality_by_day(spark, messages, schema_versions) -> DataFrame:
     """Daily counts per topic of tombstones, undecodable values, missing amounts and odd kinds."""
     m = good_and_bad(spark, messages, schema_versions)
     good = F.col("good")
-    return m.groupBy("topic", F.to_date("timestamp").alias("day")).agg(
+    return m.groupBy("topic", utc_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),
         F.count(F.when(F.col("value").isNotNull() & ~good, 1)).alias("bad"),
@@ -225,7 +226,7 @@ def account_daily_activity(spark, messages, schema_versions) -> DataFrame:
         .groupBy("topic", "id")
         .agg(F.min(F.struct("offset", "partition", "account", "occurred_at", "amount")).alias("e"))
     )
-    return events.groupBy(F.col("e.account").alias("account"), F.to_date("e.occurred_at").alias("day")).agg(
+    return events.groupBy(F.col("e.account").alias("account"), utc_date("e.occurred_at").alias("day")).agg(
         F.count(F.lit(1)).alias("events"), F.sum("e.amount").alias("amount_sum")
     )
 
@@ -236,7 +237,7 @@ def lateness_quantiles(spark, messages, schema_versions, accuracy: int = 10_000)
     q = (
         good_and_bad(spark, messages, schema_versions)
         .where(F.col("good") & F.col("occurred_at").isNotNull())
-        .groupBy("topic", F.to_date("timestamp").alias("day"))
+        .groupBy("topic", utc_date("timestamp").alias("day"))
         .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(lag, [0.5, 0.9, 0.99], accuracy).alias("q"))
     )
     return q.select("topic", "day", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
@@ -293,7 +294,7 @@ def approx_distinct_keys(messages: DataFrame) -> DataFrame:
     map-side, shuffled once on the triple and counted, which stays bounded by the
     number of distinct keys per day however many messages there are.
     """
-    day = F.to_date("timestamp").alias("day")
+    day = utc_date("timestamp").alias("day")
     per_key = messages.groupBy("topic", day, "key").agg(F.count(F.lit(1)).alias("n"))
     return per_key.groupBy("topic", "day").agg(
         F.sum("n").alias("messages"), F.count("key").alias("keys_approx")

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.times import iso_utc_timestamp, utc_date
 from quayside.functions.joins import bounded_broadcast
 from quayside.functions.ordering import running_max_before
 from quayside.sources.tables import read_table
@@ -82,12 +83,12 @@ def mark_regression_check(load_runs: DataFrame) -> DataFrame:
     ok = (
         unique_runs(load_runs)
         .where(F.col("status") == "succeeded")
-        .withColumn("mark_ts", F.try_to_timestamp("mark"))
+        .withColumn("mark_ts", iso_utc_timestamp("mark"))
         .where(F.col("mark_ts").isNotNull())
         .select("job", "run_id", "started_at", "mark", "mark_ts")
     )
     with_prev = running_max_before(
-        ok, ["job"], ["started_at", "run_id"], "mark_ts", block=F.to_date("started_at"), out_col="previous_max_mark"
+        ok, ["job"], ["started_at", "run_id"], "mark_ts", block=utc_date("started_at"), out_col="previous_max_mark"
     )
     return with_prev.where(F.col("mark_ts") < F.col("previous_max_mark")).select(
         "job", "run_id", "mark", "previous_max_mark"

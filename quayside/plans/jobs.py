@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.times import utc_date
 from quayside.operators import access as A
 from quayside.operators.acl import acl_publish_job
 from quayside.operators.ledger import high_water_mark, increment, latest_versions
@@ -22,7 +23,7 @@ from quayside.sources.tables import read_table
 def backfill_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill an empty target from ledger_entries one change-day at a time."""
     source = read_table(spark, folder, "ledger_entries")
-    lo, hi = source.agg(F.min(F.to_date("last_updated")), F.max(F.to_date("last_updated"))).first()
+    lo, hi = source.agg(F.min(utc_date("last_updated")), F.max(utc_date("last_updated"))).first()
     spec = LoadSpec(
         job="ledger_backfill",
         source=FileSource(path=f"{folder.rstrip('/')}/ledger_entries.parquet"),
