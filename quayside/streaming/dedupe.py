@@ -2,26 +2,61 @@
 
 A message is a retry when an earlier message (lower offset, same topic and
 partition) has the same key and the same value bytes (null equal to null) and
-a timestamp at most ``window`` before its own. State is kept per
-(topic, partition, key, SHA-256 of value) group, so groups are small (a value
-and its retries) however skewed the keys are. Late messages are judged by the
-same rule and never dropped: the state uses a processing-time timeout, not an
-event-time watermark, and a group's state is released only after it has been
-idle for ``state_ttl``.
+a timestamp at most ``window`` before its own.
+
+State is kept per (topic, partition, key bucket), ``buckets`` hash buckets of
+keys per partition: the identity (key and SHA-256 of the value) of each recent
+message with its timestamp, offset and arrival time. Each micro-batch is
+checked in one vectorized pass per bucket: within each identity, rows sorted by (timestamp,
+offset) take a rolling minimum of offsets over ``[ts - window, ts]``; a row is
+a retry when that minimum is below its own offset. No pairs are formed. Late
+messages are judged by the same rule and never dropped (no event-time
+watermark); remembered entries expire ``state_ttl`` of processing time after
+they arrived, and an idle key's state is released after the same time.
 """
 
 from __future__ import annotations
 
-import bisect
 import datetime as dt
+import time
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 OUTPUT_SCHEMA = "topic string, partition int, offset bigint"
-STATE_SCHEMA = "offsets array<bigint>, micros array<bigint>"
+STATE_SCHEMA = "shas array<string>, micros array<bigint>, offsets array<bigint>, arrived array<bigint>"
+NULL_VALUE = "-"
+
+
+def retry_flags(ident: pd.Series, micros: pd.Series, offsets: pd.Series, window_us: int) -> np.ndarray:
+    """True where an earlier-offset row with the same identity lies within ``window_us`` before.
+
+    Rows are sorted by (identity, timestamp, offset); each row is compared with
+    its k-th predecessor for k = 1, 2, ... while any row still has a
+    predecessor of the same identity inside the window. Every comparison is a
+    vectorized numpy step, and the number of steps is the longest run of one
+    identity inside one window.
+    """
+    n = len(ident)
+    codes, _ = pd.factorize(ident)
+    ts = micros.to_numpy(dtype="int64")
+    off = offsets.to_numpy(dtype="int64")
+    order = np.lexsort((off, ts, codes))
+    c, t, o = codes[order], ts[order], off[order]
+    hit = np.zeros(n, dtype=bool)
+    k = 1
+    while k < n:
+        near = (c[k:] == c[:-k]) & (t[k:] - t[:-k] <= window_us)
+        if not near.any():
+            break
+        hit[k:] |= near & (o[:-k] < o[k:])
+        k += 1
+    out = np.zeros(n, dtype=bool)
+    out[order] = hit
+    return out
 
 
 def _group_fn(window_us: int, ttl_ms: int):
@@ -29,35 +64,46 @@ def _group_fn(window_us: int, ttl_ms: int):
         if state.hasTimedOut:
             state.remove()
             return
-        seen = [] if not state.exists else sorted(zip(state.get[1], state.get[0]))
-        keep = []
-        for pdf in batches:
-            rows = pdf.sort_values("offset")
-            for off, ts, topic, part in zip(rows["offset"], rows["_us"], rows["topic"], rows["partition"]):
-                off, ts = int(off), int(ts)
-                lo = bisect.bisect_left(seen, (ts - window_us, -(1 << 62)))
-                hi = bisect.bisect_right(seen, (ts, 1 << 62))
-                if not any(o < off for _, o in seen[lo:hi]):
-                    keep.append((topic, int(part), off))
-                bisect.insort(seen, (ts, off))
-        state.update(([o for _, o in seen], [t for t, _ in seen]))
+        now = int(time.time() * 1000)
+        if state.exists:
+            shas, micros, offs, arrived = (list(x) for x in state.get)
+        else:
+            shas, micros, offs, arrived = [], [], [], []
+        fresh = pd.concat(list(batches), ignore_index=True)
+        n_old = len(shas)
+        ident = fresh["key_hex"].fillna(NULL_VALUE) + "/" + fresh["value_sha"].fillna(NULL_VALUE)
+        sha = pd.Series(shas + ident.tolist())
+        ts = pd.Series(micros + fresh["_us"].astype("int64").tolist())
+        off = pd.Series(offs + fresh["offset"].astype("int64").tolist())
+        retry = retry_flags(sha, ts, off, window_us)[n_old:]
+        keep = fresh.loc[~retry, ["topic", "partition", "offset"]]
+        arrived_all = np.array(arrived + [now] * len(fresh), dtype="int64")
+        live = arrived_all >= now - ttl_ms
+        state.update((sha[live].tolist(), ts[live].tolist(), off[live].tolist(), arrived_all[live].tolist()))
         state.setTimeoutDuration(ttl_ms)
-        if keep:
-            yield pd.DataFrame(keep, columns=["topic", "partition", "offset"])
+        if len(keep):
+            yield keep
 
     return fn
 
 
 def non_retries(
     messages: DataFrame, window: dt.timedelta = dt.timedelta(minutes=15), state_ttl: dt.timedelta = dt.timedelta(hours=2),
+    buckets: int = 64,
 ) -> DataFrame:
-    """The (topic, partition, offset) of every message that is not a retry; works on streams and batches."""
+    """The (topic, partition, offset) of every message that is not a retry (a streaming query).
+
+    ``buckets`` bounds the number of state groups per partition; raise it for
+    high-volume topics to keep each group's remembered entries small.
+    """
     keyed = messages.select(
-        "topic", "partition", "offset", "key",
+        "topic", "partition", "offset",
+        F.hex("key").alias("key_hex"),
         F.sha2(F.col("value"), 256).alias("value_sha"),
         F.unix_micros("timestamp").alias("_us"),
+        F.pmod(F.xxhash64("key"), F.lit(buckets)).alias("bucket"),
     )
-    return keyed.groupBy("topic", "partition", "key", "value_sha").applyInPandasWithState(
+    return keyed.groupBy("topic", "partition", "bucket").applyInPandasWithState(
         _group_fn(int(window.total_seconds() * 1e6), int(state_ttl.total_seconds() * 1000)),
         OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout,
     )
