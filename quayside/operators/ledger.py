@@ -175,17 +175,21 @@ def partition_summary(bronze: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(source: DataFrame, rsd: float = 0.01) -> DataFrame:
+def column_profile(source: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per column: null and non-null counts, approximate distinct values, min and max as text.
 
     All columns are profiled in one scan (one aggregate row), then unpivoted.
+    Distinct values come from a DataSketches HLL sketch per column (``lg_k``
+    14: about 0.8% relative error) over the value's text form, which is
+    one-to-one for every column type here; sketches are compact binary
+    buffers, cheap to merge across partitions.
     """
     aggs = []
     for i, c in enumerate(source.columns):
         col = F.col(f"`{c}`")
         aggs += [
             F.count(col).alias(f"n{i}"),
-            F.approx_count_distinct(col, rsd).alias(f"d{i}"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(col.cast("string"), lg_k)).alias(f"d{i}"),
             F.min(col).cast("string").alias(f"lo{i}"),
             F.max(col).cast("string").alias(f"hi{i}"),
         ]
