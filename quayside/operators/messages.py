@@ -285,19 +285,18 @@ def offset_coverage(messages: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_keys(messages: DataFrame) -> DataFrame:
-    """Messages and distinct non-null keys per topic and day.
-
-    A HyperLogLog sketch drifts by a whole key on days with only a handful of
-    keys (register collisions under linear counting), which breaks a 5% bound.
-    So the count is exact: distinct ``(topic, day, key)`` triples are deduplicated
-    map-side, shuffled once on the triple and counted, which stays bounded by the
-    number of distinct keys per day however many messages there are.
+def approx_distinct_keys(messages: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Messages (exact) and distinct non-null keys (sketch estimate) per topic and UTC day.
+
+    One pass, no shuffle of keys: each task builds a DataSketches HLL sketch per
+    (topic, day) and sketches merge. At ``lg_k`` 14 small days stay in the
+    sketch's exact list mode and large ones carry about 0.8% relative error, so
+    estimates hold a 5% bound. (Spark's HyperLogLog++ at rsd 0.01 drifted by a
+    whole key on days with ~19 keys.)
     """
-    day = utc_date("timestamp").alias("day")
-    per_key = messages.groupBy("topic", day, "key").agg(F.count(F.lit(1)).alias("n"))
-    return per_key.groupBy("topic", "day").agg(
-        F.sum("n").alias("messages"), F.count("key").alias("keys_approx")
+    return messages.groupBy("topic", utc_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)).alias("keys_approx"),
     )
 
 
