@@ -270,6 +270,45 @@ def infer_payload_schema(messages: DataFrame, topic: str = JSON_TOPIC, max_depth
     )
 
 
+def declared_fields(fields=ACTIVITY_JSON_FIELDS, prefix: str = "") -> list[tuple[str, str]]:
+    """(path, JSON type) of every declared field, children as ``parent.child``."""
+    out = []
+    for f in fields:
+        out.append((prefix + f.name, f.json_type))
+        out += declared_fields(f.children, prefix + f.name + ".")
+    return out
+
+
+def payload_schema_drift(messages: DataFrame, topic: str = JSON_TOPIC, fields=ACTIVITY_JSON_FIELDS) -> DataFrame:
+    """Observed payload fields against the declared schema.
+
+    status is ``undeclared`` (seen, not declared), ``never_seen`` (declared,
+    never present), ``type_mismatch`` (seen with a JSON type other than the
+    declared one or null; integers count as numbers) or ``ok``.
+    """
+    spark = messages.sparkSession
+    observed = infer_payload_schema(messages, topic)
+    declared = spark.createDataFrame(declared_fields(fields), "field string, declared_type string")
+    joined = observed.join(F.broadcast(declared), "field", "full_outer")
+    allowed = F.when(F.col("declared_type") == "number", F.array(F.lit("number"), F.lit("integer"), F.lit("null"))).otherwise(
+        F.array(F.col("declared_type"), F.lit("null"))
+    )
+    status = (
+        F.when(F.col("declared_type").isNull(), "undeclared")
+        .when(F.col("present").isNull(), "never_seen")
+        .when(F.size(F.array_except("json_types", allowed)) > 0, "type_mismatch")
+        .otherwise("ok")
+    )
+    return joined.select(
+        "field", "declared_type", F.col("json_types").alias("observed_types"),
+        F.coalesce(F.col("present"), F.lit(0)).cast("bigint").alias("present"), status.alias("status"),
+    )
+
+
+def payload_schema_drift_job(spark, folder):
+    return payload_schema_drift(read_table(spark, folder, "messages"))
+
+
 # --------------------------------------------------------------------------- record-level analytics
 
 

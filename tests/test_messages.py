@@ -141,3 +141,13 @@ def test_approximations_within_bounds(spark, sf_dir):
     exact = {(r.topic, r.day): r.k for r in msgs.groupBy("topic", F.to_date("timestamp").alias("day")).agg(F.countDistinct("key").alias("k")).collect()}
     for r in M.approx_distinct_keys(msgs).collect():
         assert abs(r.keys_approx - exact[(r.topic, r.day)]) <= 0.05 * exact[(r.topic, r.day)]
+
+
+def test_payload_schema_drift(spark, sf_dir):
+    got = {r.field: r for r in M.payload_schema_drift_job(spark, sf_dir).collect()}
+    assert got["x_trace"].status == "undeclared" and got["x_trace"].declared_type is None
+    assert got["amount"].status == "type_mismatch"          # amounts sent as text
+    assert got["account"].status == "ok" and got["meta.seq"].status == "ok"
+    assert got["meta.ip"].status == "undeclared"
+    declared = {name for name, _ in M.declared_fields()}
+    assert declared <= set(got)
