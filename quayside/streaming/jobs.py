@@ -16,7 +16,7 @@ from quayside.sources.tables import read_table
 from quayside.streaming import bronze as B
 from quayside.streaming.dedupe import start_dedupe
 from quayside.streaming.offsets import select_from_offsets
-from quayside.streaming.windows import start_throughput
+from quayside.streaming.windows import start_throughput_partials, throughput_from_partials
 
 TABLE = "default.bronze_table"
 # Tags the bronze job spec sets on its table.
@@ -59,9 +59,10 @@ def dedupe_retried_messages_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_throughput_windows_job(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "topic_throughput_windows")
-    q = start_throughput(read_message_stream(spark, export_source(folder)), root + "/out", root + "/checkpoint", available_now=True)
+    q = start_throughput_partials(read_message_stream(spark, export_source(folder)), root + "/partials",
+                                  root + "/checkpoint", available_now=True)
     B.run_to_completion(q)
-    return spark.read.parquet(root + "/out")
+    return throughput_from_partials(spark, root + "/partials")
 
 
 def stream_start_offsets_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -151,3 +151,17 @@ def test_payload_schema_drift(spark, sf_dir):
     assert got["meta.ip"].status == "undeclared"
     declared = {name for name, _ in M.declared_fields()}
     assert declared <= set(got)
+
+
+def test_throughput_forms_agree(spark, sf_dir, tmp_path):
+    from quayside.sources.messages import FileMessageSource, read_message_stream
+    from quayside.streaming import windows as W
+    from tests.conftest import assert_same_rows, duck
+
+    src = FileMessageSource(folder=sf_dir, pattern="messages.parquet", max_files_per_trigger=1)
+    q = W.start_throughput_partials(read_message_stream(spark, src), str(tmp_path / "p"), str(tmp_path / "c1"), available_now=True)
+    q.awaitTermination()
+    assert_same_rows(W.throughput_from_partials(spark, str(tmp_path / "p")), duck(sf_dir), W.THROUGHPUT_WINDOWS_SQL, "partials")
+    q = W.start_throughput(read_message_stream(spark, src), str(tmp_path / "o"), str(tmp_path / "c2"), available_now=True)
+    q.awaitTermination()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "o")), duck(sf_dir), W.THROUGHPUT_WINDOWS_SQL, "complete")
