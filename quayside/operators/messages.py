@@ -106,11 +106,15 @@ def decode_avro_messages(
     return framed.mapInPandas(decode, out_schema)
 
 
-def decoded_avro(spark: SparkSession, messages: DataFrame, schema_versions: DataFrame) -> DataFrame:
-    """Decode the Avro topic with the registry read once, up front."""
-    return decode_avro_messages(
-        messages, registry_schemas(schema_versions), newest_schema(schema_versions, AVRO_SUBJECT)
-    )
+def decoded_avro(spark: SparkSession, messages: DataFrame, schema_versions: DataFrame, engine: str = "python") -> DataFrame:
+    """Decode the Avro topic with the registry read once, up front.
+
+    ``engine="spark-avro"`` uses the JVM decoder when that module is installed.
+    """
+    writers, reader = registry_schemas(schema_versions), newest_schema(schema_versions, AVRO_SUBJECT)
+    if engine == "spark-avro" and spark_avro_available(spark):
+        return decode_avro_with_module(messages, writers, reader)
+    return decode_avro_messages(messages, writers, reader)
 
 
 def good_and_bad(spark: SparkSession, messages: DataFrame, schema_versions: DataFrame) -> DataFrame:
@@ -139,6 +143,65 @@ def good_and_bad(spark: SparkSession, messages: DataFrame, schema_versions: Data
     return js.unionByName(av)
 
 
+def payload_to_string(messages: DataFrame) -> DataFrame:
+    """Keep only the payload, as text (key, topic, partition, offset and timestamp dropped)."""
+    return messages.select(F.col("value").cast("string").alias("value"))
+
+
+def spark_avro_available(spark: SparkSession) -> bool:
+    """True when the spark-avro module is on the classpath."""
+    try:
+        spark._jvm.java.lang.Class.forName("org.apache.spark.sql.avro.AvroDataToCatalyst")
+        return True
+    except Exception:
+        return False
+
+
+def decode_avro_with_module(
+    messages: DataFrame, writer_schemas: dict[int, str], reader_schema: str, topic: str = AVRO_TOPIC,
+) -> DataFrame:
+    """JVM-side variant of ``decode_avro_messages`` using spark-avro's ``from_avro``.
+
+    One ``from_avro`` per writer schema, each applied only to rows whose header
+    names it; malformed bodies decode to null (PERMISSIVE) and count as
+    ``bad_avro_body``. Unlike the body decoder it does not reject bytes left
+    after the record, so it is opt-in where that check matters less than speed.
+    """
+    from pyspark.sql.avro.functions import from_avro
+
+    fields = reader_fields(reader_schema)
+    value = F.col("value")
+    framed = messages.where(F.col("topic") == topic).select(
+        "topic", "partition", "offset", "timestamp", "key", "value",
+        header_magic(value).alias("_magic"), header_schema_id(value).alias("schema_id"),
+    )
+    body = F.expr("substring(value, 6)")
+    decoded = {
+        sid: F.when(F.col("schema_id") == sid, from_avro(body, text, {"mode": "PERMISSIVE"}))
+        for sid, text in writer_schemas.items()
+    }
+    writer_names = {sid: {f for f, _ in reader_fields(text)} for sid, text in writer_schemas.items()}
+    framed = framed.select("*", *[d.alias(f"_w{sid}") for sid, d in decoded.items()])
+    record_ok = F.lit(False)
+    for sid in writer_schemas:
+        record_ok = record_ok | F.col(f"_w{sid}").isNotNull()
+    known = F.col("schema_id").isin(list(writer_schemas))
+    reason = (
+        F.when(value.isNull(), F.lit(None))
+        .when(F.coalesce(F.col("_magic"), F.lit(-1)) != 0, F.lit("bad_magic_byte"))
+        .when(~F.coalesce(known, F.lit(False)), F.lit("unknown_schema_id"))
+        .when(~record_ok, F.lit("bad_avro_body"))
+    )
+    out = []
+    for name, spark_type in fields:
+        sources = [F.col(f"_w{sid}")[name] for sid in writer_schemas if name in writer_names[sid]]
+        out.append((F.coalesce(*sources) if sources else F.lit(None)).cast(spark_type).alias(name))
+    return framed.select(
+        "topic", "partition", "offset", "timestamp", "key", "value", "schema_id", *out,
+        (value.isNotNull() & reason.isNull()).alias("_good"), reason.alias("_reason"),
+    )
+
+
 # --------------------------------------------------------------------------- decode queries
 
 
