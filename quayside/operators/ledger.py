@@ -15,9 +15,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from quayside.sources.tables import read_table
+from quayside.sources.tables import read_table, read_target
 
 INITIAL_MARK = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)
 CHANGE_COLUMN = "last_updated"
@@ -31,23 +30,6 @@ class Mark:
     origin: str  # 'target' or 'initial'
 
 
-def read_target(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
-    """The table at ``path``, or None when nothing exists there.
-
-    Only a missing path means "no table"; any other read error propagates, so
-    a broken target never silently restarts a load from the initial mark.
-    """
-    try:
-        reader = spark.read.format(fmt)
-        if fmt == "parquet":
-            reader = reader.option("mergeSchema", "true")
-        return reader.load(path)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return None
-        raise
-
-
 def high_water_mark(
     target: DataFrame | None, column: str = CHANGE_COLUMN, initial: dt.datetime = INITIAL_MARK,
     at_least: dt.datetime | None = None,

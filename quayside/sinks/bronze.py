@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.names import is_log_path
-from quayside.operators.ledger import read_target
+from quayside.sources.tables import read_target
 from quayside.operators.storage import retention_candidates
 
 
