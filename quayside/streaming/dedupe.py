@@ -4,8 +4,9 @@ A message is a retry when an earlier message (lower offset, same topic and
 partition) has the same key and the same value bytes (null equal to null) and
 a timestamp at most ``window`` before its own.
 
-State is kept per (topic, partition, key bucket), ``buckets`` hash buckets of
-keys per partition: the identity (key and SHA-256 of the value) of each recent
+State is kept per (topic, partition, bucket), ``buckets`` hash buckets of the
+message identity (key and value) per partition, so a hot key spreads over all
+buckets: the identity (key and SHA-256 of the value) of each recent
 message with its timestamp, offset and arrival time. Each micro-batch is
 checked in one vectorized pass per bucket: within each identity, rows sorted by (timestamp,
 offset) take a rolling minimum of offsets over ``[ts - window, ts]``; a row is
@@ -94,14 +95,15 @@ def non_retries(
     """The (topic, partition, offset) of every message that is not a retry (a streaming query).
 
     ``buckets`` bounds the number of state groups per partition; raise it for
-    high-volume topics to keep each group's remembered entries small.
+    high-volume topics to keep each group's remembered entries small. Buckets
+    hash the whole identity, so one busy key does not fill one bucket.
     """
     keyed = messages.select(
         "topic", "partition", "offset",
         F.hex("key").alias("key_hex"),
         F.sha2(F.col("value"), 256).alias("value_sha"),
         F.unix_micros("timestamp").alias("_us"),
-        F.pmod(F.xxhash64("key"), F.lit(buckets)).alias("bucket"),
+        F.pmod(F.xxhash64("key", F.sha2(F.col("value"), 256)), F.lit(buckets)).alias("bucket"),
     )
     return keyed.groupBy("topic", "partition", "bucket").applyInPandasWithState(
         _group_fn(int(window.total_seconds() * 1e6), int(state_ttl.total_seconds() * 1000)),
