@@ -9,7 +9,6 @@ document, so grants accumulate instead of overwriting each other.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 import pandas as pd
@@ -71,29 +70,37 @@ def acl_path(object_col: str = "object"):
     return F.concat(F.lit(ACL_PATH_PREFIX), F.col(object_col), F.lit(ACL_PATH_SUFFIX))
 
 
-def _local_root(root: str) -> str:
-    return root[len("file:"):] if root.startswith("file:") else root
+def _filesystem(root: str):
+    """(filesystem, base path) for a root given as a local path, ``file:`` URI or object-store URI."""
+    from pyarrow import fs
+
+    if root.startswith("file:"):
+        return fs.LocalFileSystem(), root[len("file:"):].replace("///", "/", 1)
+    if "://" in root:
+        return fs.FileSystem.from_uri(root)
+    return fs.LocalFileSystem(), root
 
 
 def publish_acl_documents(documents: DataFrame, root: str) -> int:
     """Write each object's document to ``root + /unity/<object>/_acl``, replacing the old one.
 
-    The writes run in the tasks that hold the documents (one file per object, each
-    replaced atomically), so publishing is parallel and publishing again writes the
-    same content. ``root`` must be a folder every executor sees (a shared mount).
-    Returns the number of documents written.
+    The writes run in the tasks that hold the documents (one file per object,
+    written beside its target and then moved over it), so publishing is
+    parallel and publishing again writes the same content. ``root`` is any
+    folder the executors can reach: a path, a ``file:`` URI, or an object-store
+    or HDFS URI. Returns the number of documents written.
     """
-    local = _local_root(root)
 
     def write(batches):
+        filesystem, base = _filesystem(root)
         for pdf in batches:
             for path, doc in zip(pdf["path"], pdf["document"]):
-                target = local + path
-                os.makedirs(os.path.dirname(target), exist_ok=True)
+                target = base.rstrip("/") + path
+                filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
                 tmp = f"{target}.{uuid.uuid4().hex}.tmp"
-                with open(tmp, "w", encoding="utf-8") as fh:
-                    fh.write(doc)
-                os.replace(tmp, target)
+                with filesystem.open_output_stream(tmp) as out:
+                    out.write(doc.encode("utf-8"))
+                filesystem.move(tmp, target)
             yield pd.DataFrame({"written": [len(pdf)]})
 
     out = documents.select("path", "document").mapInPandas(write, "written long")
@@ -106,17 +113,20 @@ def read_published_documents(targets: DataFrame, root: str) -> DataFrame:
     Names starting with ``_`` are hidden from Spark's file sources, so the files are
     read in the tasks that hold their paths. A missing file reads as null.
     """
-    local = _local_root(root)
 
     def read(batches):
+        from pyarrow import fs
+
+        filesystem, base = _filesystem(root)
         for pdf in batches:
             docs = []
             for path in pdf["path"]:
-                try:
-                    with open(local + path, encoding="utf-8") as fh:
-                        docs.append(fh.read())
-                except FileNotFoundError:
+                target = base.rstrip("/") + path
+                if filesystem.get_file_info(target).type == fs.FileType.NotFound:
                     docs.append(None)
+                    continue
+                with filesystem.open_input_stream(target) as fh:
+                    docs.append(fh.read().decode("utf-8"))
             yield pdf.assign(document=docs)
 
     return targets.select("object", "path").mapInPandas(read, "object string, path string, document string")
