@@ -28,6 +28,7 @@ def test_matches_reference_sql(spark, sf_dir, odd_dir, name, job, sql, which):
 
 
 def _frames(spark, desired, users, groups, members):
+    # Users, groups and memberships passed in here are made up for the tests.
     return (
         spark.createDataFrame(desired, "email string, groups array<string>"),
         spark.createDataFrame(users, "user_id string, user_name string, display_name string, active boolean"),

@@ -36,6 +36,7 @@ def test_publish_writes_one_document_per_object_and_is_repeatable(spark, sf_dir)
 
 
 def test_document_rules(spark):
+    # Made-up ACL entries: principals, groups and levels exist only for this test.
     entries = spark.createDataFrame(
         [
             ("t", [Row(user="b@x", group=None, permission=" can_run "), Row(user=None, group="eng", permission="can_edit"),

@@ -94,6 +94,7 @@ def test_avro_known_bytes():
 
 
 def test_avro_framing_and_reasons(spark):
+    # Made-up registry and framed values, including deliberately broken headers and bodies.
     reg = spark.createDataFrame(
         [(7, "acct.activity.avro-value", 1,
           '{"type":"record","name":"r","fields":[{"name":"id","type":"long"},{"name":"account","type":"string"},'
