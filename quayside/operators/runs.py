@@ -107,6 +107,29 @@ def run_duration_quantiles(load_runs: DataFrame, accuracy: int = 10_000) -> Data
     return q.select("job", "runs", F.col("q")[0].alias("p50_seconds"), F.col("q")[1].alias("p95_seconds"))
 
 
+def load_run_gaps(load_runs: DataFrame, factor: float = 3.0, accuracy: int = 10_000) -> DataFrame:
+    """Gaps between consecutive run starts of a job that exceed ``factor`` times its median gap.
+
+    The previous start of each run is the running maximum of earlier starts,
+    computed in day blocks so a busy job is not ordered in one task; the
+    median gap per job comes from ``percentile_approx``. Silent stops of a
+    scheduled load show up as one long gap.
+    """
+    runs = unique_runs(load_runs).select("job", "run_id", "started_at")
+    with_prev = running_max_before(
+        runs, ["job"], ["started_at", "run_id"], "started_at", block=utc_date("started_at"), out_col="previous_start"
+    ).where(F.col("previous_start").isNotNull())
+    gap_hours = (F.unix_micros("started_at") - F.unix_micros("previous_start")) / 3.6e9
+    gaps = with_prev.select("job", "run_id", "previous_start", "started_at", gap_hours.alias("gap_hours"))
+    typical = gaps.groupBy("job").agg(F.percentile_approx("gap_hours", 0.5, accuracy).alias("median_gap_hours"))
+    return (
+        gaps.join(bounded_broadcast(typical), "job")
+        .where((F.col("median_gap_hours") > 0) & (F.col("gap_hours") > F.lit(factor) * F.col("median_gap_hours")))
+        .select("job", "run_id", F.col("previous_start").alias("gap_start"), F.col("started_at").alias("gap_end"),
+                "gap_hours", "median_gap_hours")
+    )
+
+
 def _runs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "load_runs")
 
@@ -170,3 +193,7 @@ w AS (
   FROM r WHERE m IS NOT NULL)
 SELECT job, run_id, mark, prev AS previous_max_mark FROM w WHERE m < prev
 """
+
+
+def load_run_gaps_job(spark, folder):
+    return load_run_gaps(_runs(spark, folder))
