@@ -97,6 +97,21 @@ SELECT subject, version, schema_id, schema FROM (
 WHERE rn = 1
 """
 
+SCHEMA_VERSION_DIFFS_SQL = """
+WITH f AS (
+  SELECT subject, version, unnest(from_json(json_extract(schema, '$.fields'), '["json"]')) AS fld FROM schema_versions),
+g AS (SELECT subject, version, fld->>'name' AS name, json(fld->'type')::VARCHAR AS type FROM f),
+p AS (SELECT subject, version, lag(version) OVER (PARTITION BY subject ORDER BY version) AS prev FROM schema_versions)
+SELECT p.subject, p.version,
+  coalesce(list_sort((SELECT list(n.name) FROM g n WHERE n.subject = p.subject AND n.version = p.version
+     AND NOT EXISTS (SELECT 1 FROM g o WHERE o.subject = p.subject AND o.version = p.prev AND o.name = n.name))), []::VARCHAR[]) AS added,
+  coalesce(list_sort((SELECT list(o.name) FROM g o WHERE o.subject = p.subject AND o.version = p.prev
+     AND NOT EXISTS (SELECT 1 FROM g n WHERE n.subject = p.subject AND n.version = p.version AND o.name = n.name))), []::VARCHAR[]) AS removed,
+  coalesce(list_sort((SELECT list(n.name) FROM g n JOIN g o ON o.subject = n.subject AND o.name = n.name
+     WHERE n.subject = p.subject AND n.version = p.version AND o.version = p.prev AND o.type <> n.type)), []::VARCHAR[]) AS changed
+FROM p WHERE p.prev IS NOT NULL
+"""
+
 AVRO_HEADER_AUDIT_SQL = """
 WITH h AS (
   SELECT CASE WHEN octet_length(value) >= 1 THEN ('0x' || substr(hex(value), 1, 2))::INT END AS magic,

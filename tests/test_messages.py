@@ -18,6 +18,7 @@ CASES = [
     ("key_partition_consistency", M.key_partition_consistency_job, M.KEY_PARTITION_CONSISTENCY_SQL),
     ("oversized_messages", M.oversized_messages_job, M.OVERSIZED_MESSAGES_SQL),
     ("resolve_schema", R.resolve_schema_job, R.RESOLVE_SCHEMA_SQL),
+    ("schema_version_diffs", R.schema_version_diffs_job, R.SCHEMA_VERSION_DIFFS_SQL),
     ("avro_header_audit", R.avro_header_audit_job, R.AVRO_HEADER_AUDIT_SQL),
 ]
 
