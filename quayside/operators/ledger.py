@@ -353,6 +353,23 @@ SELECT *, 'insert' AS _change_type, ingested_at AS _commit_timestamp FROM ledger
 WHERE ingested_at >= TIMESTAMPTZ '2025-05-01 00:00:00+00' AND ingested_at < TIMESTAMPTZ '2025-05-08 00:00:00+00'
 """
 
+SCHEMA_EVOLUTION_CHECK_SQL = """
+WITH t AS (
+  SELECT lower(column_name) AS col, data_type AS ty, 's' AS side FROM information_schema.columns WHERE table_name = 'ledger_entries'
+  UNION ALL
+  SELECT lower(column_name), data_type, 't' FROM information_schema.columns WHERE table_name = 'ledger_bronze'),
+m AS (
+  SELECT col, side,
+         CASE WHEN ty = 'VARCHAR' THEN 'string' WHEN ty = 'BIGINT' THEN 'bigint' WHEN ty = 'INTEGER' THEN 'int'
+              WHEN ty = 'DATE' THEN 'date' WHEN ty LIKE 'DECIMAL%' THEN lower(replace(ty, ' ', ''))
+              WHEN ty LIKE 'TIMESTAMP%' THEN 'timestamp' ELSE lower(ty) END AS ty
+  FROM t)
+SELECT coalesce(s.col, g.col) AS "column", s.ty AS source_type, g.ty AS target_type,
+       CASE WHEN g.col IS NULL THEN 'added' WHEN s.col IS NULL THEN 'missing'
+            WHEN s.ty = g.ty THEN 'same' ELSE 'type_changed' END AS change
+FROM (SELECT * FROM m WHERE side = 's') s FULL OUTER JOIN (SELECT * FROM m WHERE side = 't') g ON s.col = g.col
+"""
+
 UPSERT_CURRENT_STATE_SQL = f"""
 WITH inc AS (SELECT * FROM ledger_entries WHERE last_updated > {_MARK_SQL}),
 old AS (
