@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.names import normalized
 from quayside.operators.access import desired_memberships
+from quayside.sources.files import file_system
 from quayside.sources.tables import read_table
 
 # Where a published document lives, relative to the publishing root.
@@ -70,17 +71,6 @@ def acl_path(object_col: str = "object"):
     return F.concat(F.lit(ACL_PATH_PREFIX), F.col(object_col), F.lit(ACL_PATH_SUFFIX))
 
 
-def _filesystem(root: str):
-    """(filesystem, base path) for a root given as a local path, ``file:`` URI or object-store URI."""
-    from pyarrow import fs
-
-    if root.startswith("file:"):
-        return fs.LocalFileSystem(), root[len("file:"):].replace("///", "/", 1)
-    if "://" in root:
-        return fs.FileSystem.from_uri(root)
-    return fs.LocalFileSystem(), root
-
-
 def publish_acl_documents(documents: DataFrame, root: str) -> int:
     """Write each object's document to ``root + /unity/<object>/_acl``, replacing the old one.
 
@@ -92,7 +82,7 @@ def publish_acl_documents(documents: DataFrame, root: str) -> int:
     """
 
     def write(batches):
-        filesystem, base = _filesystem(root)
+        filesystem, base = file_system(root)
         for pdf in batches:
             for path, doc in zip(pdf["path"], pdf["document"]):
                 target = base.rstrip("/") + path
@@ -117,7 +107,7 @@ def read_published_documents(targets: DataFrame, root: str) -> DataFrame:
     def read(batches):
         from pyarrow import fs
 
-        filesystem, base = _filesystem(root)
+        filesystem, base = file_system(root)
         for pdf in batches:
             docs = []
             for path in pdf["path"]:
