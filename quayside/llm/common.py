@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from quayside.session import run_folder
@@ -19,3 +23,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{run_folder(df.sparkSession, name)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def group_starts(rows: pd.DataFrame, keys: Sequence[str]) -> np.ndarray:
+    """Where each group of equal ``keys`` begins in rows sorted by them."""
+    new = np.zeros(len(rows), dtype=bool)
+    new[:1] = True
+    for key in keys:
+        column = rows[key].to_numpy()
+        new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(new)
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], keys: Sequence[str]) -> Iterator[pd.DataFrame]:
+    """Sorted ``batches`` cut anew, so that no group of equal ``keys`` is split."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        ends = [tuple(x[list(keys)]) for x in (held[0].iloc[0] if held else batch.iloc[0], batch.iloc[-1])]
+        if ends[0] == ends[1]:
+            held.append(batch)
+            continue
+        rows = pd.concat([*held, batch], ignore_index=True)
+        cut = group_starts(rows, keys)[-1]
+        held = [rows.iloc[cut:]]
+        yield rows.iloc[:cut]
+    if held:
+        yield pd.concat(held, ignore_index=True)

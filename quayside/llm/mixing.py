@@ -90,8 +90,9 @@ def output_slots(targets: DataFrame, block_words: int, shard_slots: int, most: f
         .filter("slots > 0")
     )
     # Two steps, so that a large source's slots are made by many tasks.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = planned.withColumn("piece", F.explode(F.expr(f"sequence(0L, (slots - 1) div {SLOTS_PER_ROW})"))).repartition(
-        "source_no", "piece"
+        tasks, "source_no", "piece"
     )
     slots = pieces.withColumn(
         "slot",
@@ -156,7 +157,8 @@ def mix(
         F.struct("pass", (first - F.col("start")).alias("first"), (last - first).alias("words"), "shard"),
     )
     return (
-        blocks.join(output_slots(targets, block_words, shard_slots, most), ["source_no", "block"], "left")
+        # Slots are as many as blocks, but look few where they are made: they must not be broadcast.
+        blocks.join(output_slots(targets, block_words, shard_slots, most).hint("merge"), ["source_no", "block"], "left")
         .groupBy("doc_id", "tie", "size", "start", "source_size", "target")
         .agg(F.array_sort(F.collect_list(taken)).alias("ranges"))
         .select(

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.common import stored
+from quayside.llm.common import group_starts, stored, whole_groups
 from quayside.llm.components import components
 from quayside.sources.tables import read_table
 
@@ -105,41 +105,17 @@ def fingerprint_links(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     ).select("node", "fingerprint", "bucket.*")
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        for batch in batches:
-            if not len(batch):
-                continue
-            key = lambda row: (row["choice"], row["bits"])
-            if held and key(held[0].iloc[0]) == key(batch.iloc[0]) == key(batch.iloc[-1]):
-                held.append(batch)  # the same bucket goes on
-                continue
-            rows = pd.concat([*held, batch], ignore_index=True)
-            cut = _starts(rows)[-1]
-            held = [rows.iloc[cut:]]
-            yield _linked(rows.iloc[:cut], max_bits)
-        if held:
-            yield _linked(pd.concat(held, ignore_index=True), max_bits)
+        for rows in whole_groups(batches, ["choice", "bits"]):
+            nodes, prints = rows["node"].to_numpy(), rows["fingerprint"].to_numpy()
+            starts = group_starts(rows, ["choice", "bits"])
+            ends, found = np.append(starts[1:], len(rows)), []
+            for i in np.flatnonzero(ends - starts > 1):
+                found += bucket_links(nodes[starts[i] : ends[i]], prints[starts[i] : ends[i]], max_bits)
+            yield pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
     return keyed.repartition("choice", "bits").sortWithinPartitions("choice", "bits").mapInPandas(link, "a long, b long")
 
 
-def _starts(rows: pd.DataFrame) -> np.ndarray:
-    """Where each bucket begins in sorted rows."""
-    choice, bits = rows["choice"].to_numpy(), rows["bits"].to_numpy()
-    return np.flatnonzero(np.concatenate(([True], (choice[1:] != choice[:-1]) | (bits[1:] != bits[:-1]))))
-
-
-def _linked(rows: pd.DataFrame, max_bits: int) -> pd.DataFrame:
-    nodes, prints = rows["node"].to_numpy(), rows["fingerprint"].to_numpy()
-    found = []
-    if len(rows):
-        starts = _starts(rows)
-        ends = np.append(starts[1:], len(rows))
-        for i in np.flatnonzero(ends - starts > 1):
-            found += bucket_links(nodes[starts[i] : ends[i]], prints[starts[i] : ends[i]], max_bits)
-    return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
-
-
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every document.
 
