@@ -35,8 +35,8 @@ REPEAT_BYTES = 200
 ANCHOR_BYTES = 64
 #: Text that a task looks at in one piece.
 PIECE_BYTES = 1 << 20
-#: Text in a shard that is sorted on its own.
-SHARD_BYTES = 1 << 18
+#: Text in a shard that is sorted on its own, and text that is merged at once: small enough for a processor's cache.
+SHARD_BYTES, MERGE_BYTES = 1 << 15, 1 << 16
 
 BASE = 0xD6E8FEB86659FD93
 POWERS = np.cumprod(np.append(np.uint64(1), np.full(PIECE_BYTES, BASE, np.uint64)), dtype=np.uint64)
@@ -182,13 +182,13 @@ def merged_repeats(shards: list[np.ndarray], length: int) -> list[np.ndarray]:
     the shards take turns is refined, by the bytes before each suffix.
     """
     orders = [suffix_order(s, length) for s in shards]
-    turn = np.repeat(np.arange(len(shards)), [len(s) for s in shards])
+    turn = np.repeat(np.arange(len(shards), dtype=np.uint16), [len(s) for s in shards])
     n = len(turn)
     bits = n.bit_length()
     width = min(5, (64 - bits) // 8)
     steps = [length % width] * (length % width > 0) + [width] * (length // width)
     places, mask = np.arange(n, dtype=np.uint64), np.uint64((1 << bits) - 1)
-    group = np.zeros(n, np.int64)
+    group = np.zeros(n, np.int32)
     symbols: dict[int, list[np.ndarray]] = {}
     for step in steps:
         if step not in symbols:  # the transforms: the `step` bytes before each suffix, in the shard's order
@@ -205,7 +205,7 @@ def merged_repeats(shards: list[np.ndarray], length: int) -> list[np.ndarray]:
         chosen = (key & mask).astype(np.int64)
         key >>= np.uint64(bits)
         turn, group = turn[chosen], group[chosen]
-        group = np.append(False, (key[1:] != key[:-1]) | (group[1:] != group[:-1])).cumsum()
+        group = np.append(False, (key[1:] != key[:-1]) | (group[1:] != group[:-1])).cumsum(dtype=np.int32)
     out = []
     for i, order in enumerate(orders):
         numbers = np.empty(len(order), np.int64)
@@ -218,7 +218,8 @@ def repeated_spans(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """Spans ``key, first, stop`` of the repeated strings in stretches that are not known to be repeated as a whole."""
     texts = rows["text"].tolist()
     sizes = np.array([len(t) for t in texts])
-    shard = (np.cumsum(sizes) - sizes) // SHARD_BYTES
+    # Of a very large group the shards are larger, not more.
+    shard = (np.cumsum(sizes) - sizes) // min(max(SHARD_BYTES, sizes.sum() // 8), 1 << 20)
     cuts = np.append(np.flatnonzero(np.append(True, shard[1:] != shard[:-1])), len(texts))
     shards = [np.frombuffer(b"".join(texts[a:b]), np.uint8) for a, b in zip(cuts, cuts[1:])]
     numbers = np.concatenate(merged_repeats(shards, length))
@@ -250,20 +251,15 @@ def with_repeats_removed(docs: DataFrame, length: int = REPEAT_BYTES, anchor: in
     open_ = found.filter("open").join(texts.dropDuplicates(["key"]), "key").select("key", "first", "anchor", "known", part.alias("text"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
         for rows in whole_groups(batches, ["anchor"]):
-            starts = np.append(group_starts(rows, ["anchor"]), len(rows))
-            sizes = np.append(0, rows["text"].str.len().cumsum().to_numpy())
-            at = 0
-            for a, b in zip(starts, starts[1:]):
-                if b > at and (size + sizes[b] - sizes[at] >= 4 * SHARD_BYTES or b == len(rows)):
-                    held.append(rows.iloc[at:b])
-                    size, at = size + sizes[b] - sizes[at], b
-                    if size >= 4 * SHARD_BYTES:
-                        yield repeated_spans(pd.concat(held, ignore_index=True), length)
-                        held, size = [], 0
-        if held:
-            yield repeated_spans(pd.concat(held, ignore_index=True), length)
+            # A group in which all is known to be repeated has nothing left to find.
+            rows = rows[~rows.groupby("anchor")["known"].transform("all")]
+            starts = group_starts(rows, ["anchor"])
+            sizes = rows["text"].str.len().cumsum().to_numpy()
+            part = np.append(0, sizes)[starts] // MERGE_BYTES
+            cuts = np.append(starts[np.append(True, part[1:] != part[:-1])[: len(starts)]], len(rows))
+            for a, b in zip(cuts, cuts[1:]):
+                yield repeated_spans(rows.iloc[a:b].reset_index(drop=True), length)
 
     compared = open_.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, "key long, first long, stop long")
     spans = found.filter("known").select("key", "first", "stop").unionByName(compared)
