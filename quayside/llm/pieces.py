@@ -21,16 +21,20 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 
 from quayside.sources.tables import read_table
 
 SPACE = "▁"
-#: Words whose ids a task remembers; then it starts afresh.
-REMEMBERED = 1 << 18
+#: Words whose ids a Python process remembers, at most.
+REMEMBERED = 1 << 19
+#: Documents encoded at a time: their ids are held until they are sent on.
+ROWS = 128
 
 
 class PieceEncoder:
@@ -43,16 +47,19 @@ class PieceEncoder:
         self.bytes = {int(self.model.id_to_piece(i)[3:5], 16): i for i in ids if self.model.is_byte(i)}
         self.pieces = {self.model.id_to_piece(i): i for i in ids if i not in special and not self.model.is_byte(i)}
         self.scores = {p: self.model.get_score(i) for p, i in self.pieces.items()}
+        self.unknown_id = self.model.unk_id()
         self.unknown = min(self.scores.values()) - 10.0
         self.merges = all(s == int(s) for s in self.scores.values()) and len(set(self.scores.values())) > 1
         # No piece goes from a letter to a space: what begins with a space is encoded on its own.
         apart = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.pieces)
-        self.parts = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else r"(?s:.+)")
+        # Nor does a piece reach over a line break that no piece has.
+        stop = "" if any("\n" in p for p in self.pieces) else "\n"
+        self.parts = re.compile(f"{SPACE}*[^{SPACE}{stop}]+|{SPACE}+|\n" if apart else r"(?s:.+)")
         self.automaton = ahocorasick.Automaton()
         for piece in self.pieces:
-            self.automaton.add_word(piece, piece)
+            self.automaton.add_word(piece, (piece, len(piece)))
         self.automaton.make_automaton()
-        self.fits = lru_cache(1 << 18)(self._fits)
+        self.fits = lru_cache(1 << 17)(self._fits)
         self.halves = lru_cache(None)(self._halves)
         self.known: dict[str, list[int]] = {}
         self.spelled = [self._spelled(i) for i in ids]
@@ -63,10 +70,8 @@ class PieceEncoder:
         for part in self.parts.findall(self.model.normalize(text or "")):
             found = known.get(part)
             if found is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
                 found = self._best_path(part)
-                if len(part) < 64:
+                if len(known) < REMEMBERED and len(part) < 64:
                     known[part] = found
             out += found
         return out
@@ -82,17 +87,20 @@ class PieceEncoder:
         best[0] = (0.0, "")
         fits, scores = self.fits if self.merges else None, self.scores
         strange = [i + 1 for i, c in enumerate(text) if c not in scores][::-1]  # no piece is just this character
-        for last, piece in self.automaton.iter(text):
+        for last, (piece, size) in self.automaton.iter(text):
             end = last + 1
+            found = best[end]
+            if fits and found:
+                continue  # no other piece can fit
             while strange and strange[-1] < end:
                 self._step(best, strange.pop())
-            before = best[end - len(piece)]
+            before = best[end - size]
             if before is None:
                 continue
             if fits:
-                if best[end] is None and fits(before[1], piece):
+                if fits(before[1], piece):
                     best[end] = (0.0, piece)
-            elif best[end] is None or before[0] + scores[piece] > best[end][0]:
+            elif found is None or before[0] + scores[piece] > found[0]:
                 best[end] = (before[0] + scores[piece], piece)
         while strange:
             self._step(best, strange.pop())
@@ -104,8 +112,8 @@ class PieceEncoder:
                 at -= len(piece)
             else:
                 at -= 1
-                spelled = [self.bytes.get(b, self.model.unk_id()) for b in text[at].encode("utf-8", "replace")]
-                ids += spelled[::-1] if self.bytes else [self.model.unk_id()]
+                spelled = [self.bytes.get(b, self.unknown_id) for b in text[at].encode("utf-8", "replace")]
+                ids += spelled[::-1] if self.bytes else [self.unknown_id]
         return ids[::-1]
 
     def _step(self, best: list[tuple[float, str] | None], end: int) -> None:
@@ -180,15 +188,19 @@ def encode_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     with open(model_file or default_model(), "rb") as file:
         model = file.read()
 
-    @F.pandas_udf("ids array<int>, restored boolean")
-    def encoded(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        pieces = encoder(model)
-        for texts in series:
-            ids = [pieces.encode(t) for t in texts]
-            yield pd.DataFrame({"ids": ids, "restored": [pieces.decode(i) == (t or "") for i, t in zip(ids, texts)]})
-
     own = [c for c in docs.columns if c not in ("ids", "restored")]
-    return docs.withColumn("encoded_text", encoded("text")).select(*own, "encoded_text.ids", "encoded_text.restored")
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = encoder(model)
+        for rows in (batch.slice(i, ROWS) for batch in batches for i in range(0, batch.num_rows, ROWS)):
+            texts = rows.column("text").to_pylist()
+            ids = [np.array(pieces.encode(t), dtype=np.int32) for t in texts]
+            restored = [pieces.decode(i.tolist()) == (t or "") for i, t in zip(ids, texts)]
+            columns = [*rows.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(restored)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*own, "ids", "restored"])
+
+    schema = StructType(docs.select(*own).schema.fields).add("ids", ArrayType(IntegerType())).add("restored", BooleanType())
+    return docs.select(*own).mapInArrow(encoded, schema)
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
