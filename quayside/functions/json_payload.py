@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 BOM = bytes([0xEF, 0xBB, 0xBF])
+END_MARK = "~end~"
 
 
 @dataclass(frozen=True)
@@ -100,6 +101,19 @@ def _field_value(v: Column, field: JsonField, prefix: str = "$") -> Column:
     return F.try_variant_get(v, path, field.spark_type)
 
 
+def parsed_json(value: str | Column) -> Column:
+    """Binary ``value`` as a variant if it is UTF-8 text of one JSON value and nothing else, else null.
+
+    The parser stops after a first value, so the text is read as the first of
+    two list items: whatever follows it displaces the second.
+    """
+    raw = F.col(value) if isinstance(value, str) else value
+    text = F.when(F.is_valid_utf8(raw) & (F.substring(raw, 1, 3) != F.lit(BOM)), raw.cast("string"))
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    ended = F.try_variant_get(both, "$[1]", "string") == END_MARK
+    return F.when(ended, F.try_variant_get(both, "$[0]", "variant"))
+
+
 def decode_json_values(df: DataFrame, fields=ACTIVITY_JSON_FIELDS, value_col: str = "value") -> DataFrame:
     """Add the declared fields, ``_good`` and ``_corrupt_record`` to ``df``.
 
@@ -113,10 +127,7 @@ def decode_json_values(df: DataFrame, fields=ACTIVITY_JSON_FIELDS, value_col: st
     v = F.col("_v")
     parsed = df.withColumn(
         "_v",
-        F.when(
-            F.is_valid_utf8(raw) & (F.substring(raw, 1, 3) != F.lit(BOM)),
-            F.try_parse_json(raw.cast("string")),
-        ),
+        parsed_json(raw),
     )
     typed = parsed.select(
         "*",

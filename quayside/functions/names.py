@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def normalized(col: str | Column) -> Column:
-    """Trim spaces and lower-case, as names and emails are compared and output."""
+    """Trim white space and lower-case, as names and emails are compared and output."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(c))
+    return F.lower(F.btrim(c, F.lit(" \t\n\r\f\v")))
 
 
 def is_log_path(path: str | Column) -> Column:

@@ -44,14 +44,21 @@ def high_water_mark(
         return Mark(initial, "initial")
     value = None
     if at_least is not None:
-        value = target.where(F.col(column) >= _ts(at_least)).agg(F.max(column)).first()[0]
+        value = target.where(F.col(column) >= _ts(at_least)).agg(newest_micros(column)).first()[0]
     if value is None:
-        value = target.agg(F.max(column)).first()[0]
+        value = target.agg(newest_micros(column)).first()[0]
     if value is None:
         return Mark(initial, "initial")
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=dt.timezone.utc)
-    return Mark(value, "target")
+    return Mark(utc_time(value), "target")
+
+
+def newest_micros(column: str) -> Column:
+    """The largest value of a timestamp column as microseconds, which no time zone shifts on the way to Python."""
+    return F.unix_micros(F.max(column).cast("timestamp"))
+
+
+def utc_time(micros: int) -> dt.datetime:
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
 def mark_frame(spark: SparkSession, mark: Mark) -> DataFrame:

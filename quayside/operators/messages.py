@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import iso_utc_timestamp, utc_date
 from quayside.functions.avro import AvroDecodeError, WriterSchema, header_magic, header_schema_id, reader_fields
-from quayside.functions.json_payload import ACTIVITY_JSON_FIELDS, decode_json_values, json_type_name
+from quayside.functions.json_payload import ACTIVITY_JSON_FIELDS, decode_json_values, json_type_name, parsed_json
+from quayside.functions.names import normalized
 from quayside.functions.ordering import running_max_before, top_k_per_group
 from quayside.operators.registry import newest_schema, registry_schemas
 from quayside.sources.tables import read_table
@@ -106,14 +107,9 @@ def decode_avro_messages(
     return framed.mapInPandas(decode, out_schema)
 
 
-def decoded_avro(spark: SparkSession, messages: DataFrame, schema_versions: DataFrame, engine: str = "python") -> DataFrame:
-    """Decode the Avro topic with the registry read once, up front.
-
-    ``engine="spark-avro"`` uses the JVM decoder when that module is installed.
-    """
+def decoded_avro(spark: SparkSession, messages: DataFrame, schema_versions: DataFrame) -> DataFrame:
+    """Decode the Avro topic with the registry read once, up front."""
     writers, reader = registry_schemas(schema_versions), newest_schema(schema_versions, AVRO_SUBJECT)
-    if engine == "spark-avro" and spark_avro_available(spark):
-        return decode_avro_with_module(messages, writers, reader)
     return decode_avro_messages(messages, writers, reader)
 
 
@@ -148,63 +144,6 @@ def payload_to_string(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("value").cast("string").alias("value"))
 
 
-def spark_avro_available(spark: SparkSession) -> bool:
-    """True when the spark-avro module is on the classpath."""
-    try:
-        spark._jvm.java.lang.Class.forName("org.apache.spark.sql.avro.AvroDataToCatalyst")
-        return True
-    except Exception:
-        return False
-
-
-def decode_avro_with_module(
-    messages: DataFrame, writer_schemas: dict[int, str], reader_schema: str, topic: str = AVRO_TOPIC,
-) -> DataFrame:
-    """JVM-side variant of ``decode_avro_messages`` using spark-avro's ``from_avro``.
-
-    One ``from_avro`` per writer schema, each applied only to rows whose header
-    names it; malformed bodies decode to null (PERMISSIVE) and count as
-    ``bad_avro_body``. Unlike the body decoder it does not reject bytes left
-    after the record, so it is opt-in where that check matters less than speed.
-    """
-    from pyspark.sql.avro.functions import from_avro
-
-    fields = reader_fields(reader_schema)
-    value = F.col("value")
-    framed = messages.where(F.col("topic") == topic).select(
-        "topic", "partition", "offset", "timestamp", "key", "value",
-        header_magic(value).alias("_magic"), header_schema_id(value).alias("schema_id"),
-    )
-    body = F.expr("substring(value, 6)")
-    decoded = {
-        sid: F.when(F.col("schema_id") == sid, from_avro(body, text, {"mode": "PERMISSIVE"}))
-        for sid, text in writer_schemas.items()
-    }
-    writer_names = {sid: {f for f, _ in reader_fields(text)} for sid, text in writer_schemas.items()}
-    framed = framed.select("*", *[d.alias(f"_w{sid}") for sid, d in decoded.items()])
-    record_ok = F.lit(False)
-    for sid in writer_schemas:
-        record_ok = record_ok | F.col(f"_w{sid}").isNotNull()
-    known = F.col("schema_id").isin(list(writer_schemas))
-    reason = (
-        F.when(value.isNull(), F.lit(None))
-        .when(F.coalesce(F.col("_magic"), F.lit(-1)) != 0, F.lit("bad_magic_byte"))
-        .when(~F.coalesce(known, F.lit(False)), F.lit("unknown_schema_id"))
-        .when(~record_ok, F.lit("bad_avro_body"))
-    )
-    out = []
-    for name, spark_type in fields:
-        sources = [F.col(f"_w{sid}")[name] for sid in writer_schemas if name in writer_names[sid]]
-        out.append((F.coalesce(*sources) if sources else F.lit(None)).cast(spark_type).alias(name))
-    return framed.select(
-        "topic", "partition", "offset", "timestamp", "key", "value", "schema_id", *out,
-        (value.isNotNull() & reason.isNull()).alias("_good"), reason.alias("_reason"),
-    )
-
-
-# --------------------------------------------------------------------------- decode queries
-
-
 def decode_json(messages: DataFrame) -> DataFrame:
     """JSON topic messages with position, declared fields and the text of bad ones."""
     return decode_json_messages(messages).select(*POSITION, *JSON_FIELD_NAMES, "_corrupt_record")
@@ -263,7 +202,7 @@ def stream_event_counts_by_kind(spark, messages, schema_versions) -> DataFrame:
     return (
         good_and_bad(spark, messages, schema_versions)
         .where("good")
-        .groupBy("topic", F.lower(F.trim("kind")).alias("kind"))
+        .groupBy("topic", normalized("kind").alias("kind"))
         .agg(F.count(F.lit(1)).alias("events"), F.sum("amount").alias("amount_sum"))
     )
 
@@ -277,7 +216,7 @@ def payload_quality_by_day(spark, messages, schema_versions) -> DataFrame:
         F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),
         F.count(F.when(F.col("value").isNotNull() & ~good, 1)).alias("bad"),
         F.count(F.when(good & F.col("amount").isNull(), 1)).alias("no_amount"),
-        F.count(F.when(good & F.col("kind").isNotNull() & (F.col("kind") != F.lower(F.trim("kind"))), 1)).alias("odd_kind"),
+        F.count(F.when(good & F.col("kind").isNotNull() & (F.col("kind") != normalized("kind")), 1)).alias("odd_kind"),
     )
 
 
@@ -306,29 +245,31 @@ def lateness_quantiles(spark, messages, schema_versions, accuracy: int = 10_000)
     return q.select("topic", "day", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def infer_payload_schema(messages: DataFrame, topic: str = JSON_TOPIC, max_depth: int = 8) -> DataFrame:
-    """Field names (``parent.child`` inside objects), how many objects have each, and their JSON types."""
-    raw = F.col("value")
-    objects = (
-        messages.where((F.col("topic") == topic) & F.is_valid_utf8(raw) & (F.substring(raw, 1, 3) != F.lit(b"\xef\xbb\xbf")))
-        .select(F.try_parse_json(raw.cast("string")).alias("v"))
-        .where(F.schema_of_variant("v").startswith("OBJECT"))
+def infer_payload_schema(messages: DataFrame, topic: str = JSON_TOPIC) -> DataFrame:
+    """Field names (``parent.child`` inside objects), how many objects have each, and their JSON types.
+
+    A first pass finds how deep the payloads are nested; the second lists each
+    payload's fields level by level and counts them all at once.
+    """
+    objects = messages.where(F.col("topic") == topic).select(parsed_json("value").alias("v")).where(
+        F.schema_of_variant("v").startswith("OBJECT")
     )
-    level = objects.select(
-        F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("field", "v")
+    depth = objects.agg(F.max(F.size(F.split(F.schema_of_variant("v"), "OBJECT<")) - 1)).first()[0] or 0
+    members = lambda v: F.coalesce(
+        F.map_entries(F.try_variant_get(v, "$", "map<string,variant>")),
+        F.array().cast("array<struct<key:string,value:variant>>"),
     )
-    levels = []
-    for _ in range(max_depth):
-        typed = level.select("field", "v", F.schema_of_variant("v").alias("t"))
-        levels.append(typed.select("field", json_type_name(F.col("t")).alias("json_type")))
-        level = typed.where(F.col("t").startswith("OBJECT")).select(
-            F.col("field").alias("parent"),
-            F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("child", "v"),
-        ).select(F.concat_ws(".", "parent", "child").alias("field"), "v")
-    allf = levels[0]
-    for lv in levels[1:]:
-        allf = allf.unionByName(lv)
-    return allf.groupBy("field").agg(
+    levels = objects.select(members(F.col("v")).alias("l0"))
+    for i in range(1, depth):
+        inner = lambda e: F.transform(
+            F.when(F.schema_of_variant(e["value"]).startswith("OBJECT"), members(e["value"])).otherwise(
+                F.array().cast("array<struct<key:string,value:variant>>")
+            ),
+            lambda c: F.struct(F.concat_ws(".", e["key"], c["key"]).alias("key"), c["value"].alias("value")),
+        )
+        levels = levels.withColumn(f"l{i}", F.flatten(F.transform(f"l{i - 1}", inner)))
+    found = [F.transform(c, lambda e: F.struct(e["key"].alias("field"), json_type_name(F.schema_of_variant(e["value"])).alias("json_type"))) for c in levels.columns]
+    return levels.select(F.inline(F.concat(*found))).groupBy("field").agg(
         F.count(F.lit(1)).alias("present"), F.array_sort(F.collect_set("json_type")).alias("json_types")
     )
 

@@ -2,7 +2,7 @@
 
 The registry is a table ``(schema_id, subject, version, schema, registered_at)``
 of Avro record schemas as JSON. It is small and fixed-size, so the decoders
-read it once at start-up (behind a size check) rather than per message.
+read it once at start-up rather than per message.
 """
 
 from __future__ import annotations
@@ -14,9 +14,6 @@ from quayside.functions.avro import header_magic, header_schema_id
 from quayside.functions.joins import bounded_broadcast
 from quayside.sources.tables import read_table
 
-# Largest registry the decoders will hold in memory on every executor.
-REGISTRY_ROW_LIMIT = 100_000
-
 
 def resolve_schema(schema_versions: DataFrame) -> DataFrame:
     """The schema a new stream decodes with: each subject's highest version (ties: higher id)."""
@@ -33,10 +30,8 @@ def newest_schema(schema_versions: DataFrame, subject: str) -> str:
 
 
 def registry_schemas(schema_versions: DataFrame) -> dict[int, str]:
-    """All writer schemas by id, read once; refuses registries beyond ``REGISTRY_ROW_LIMIT``."""
-    rows = schema_versions.select("schema_id", "schema").limit(REGISTRY_ROW_LIMIT + 1).collect()
-    if len(rows) > REGISTRY_ROW_LIMIT:
-        raise ValueError(f"registry has more than {REGISTRY_ROW_LIMIT} schemas")
+    """All writer schemas by id, read once."""
+    rows = schema_versions.select("schema_id", "schema").collect()
     return {int(r["schema_id"]): r["schema"] for r in rows}
 
 

@@ -12,8 +12,9 @@ checked in one vectorized pass per bucket: within each identity, rows sorted by
 offset) take a rolling minimum of offsets over ``[ts - window, ts]``; a row is
 a retry when that minimum is below its own offset. No pairs are formed. Late
 messages are judged by the same rule and never dropped (no event-time
-watermark); remembered entries expire ``state_ttl`` of processing time after
-they arrived, and an idle key's state is released after the same time.
+watermark). Messages are judged by their own times alone, however late they are
+processed, so entries are remembered unless a ``state_ttl`` is given: then they
+expire that long after they arrived, and retries that come later pass.
 """
 
 from __future__ import annotations
@@ -35,32 +36,22 @@ NULL_VALUE = "-"
 def retry_flags(ident: pd.Series, micros: pd.Series, offsets: pd.Series, window_us: int) -> np.ndarray:
     """True where an earlier-offset row with the same identity lies within ``window_us`` before.
 
-    Rows are sorted by (identity, timestamp, offset); each row is compared with
-    its k-th predecessor for k = 1, 2, ... while any row still has a
-    predecessor of the same identity inside the window. Every comparison is a
-    vectorized numpy step, and the number of steps is the longest run of one
-    identity inside one window.
+    Rows are sorted by (identity, timestamp, offset); within an identity a
+    rolling minimum over the window tells whether a smaller offset came before.
     """
-    n = len(ident)
     codes, _ = pd.factorize(ident)
-    ts = micros.to_numpy(dtype="int64")
-    off = offsets.to_numpy(dtype="int64")
+    ts, off = micros.to_numpy(dtype="int64"), offsets.to_numpy(dtype="int64")
     order = np.lexsort((off, ts, codes))
-    c, t, o = codes[order], ts[order], off[order]
-    hit = np.zeros(n, dtype=bool)
-    k = 1
-    while k < n:
-        near = (c[k:] == c[:-k]) & (t[k:] - t[:-k] <= window_us)
-        if not near.any():
-            break
-        hit[k:] |= near & (o[:-k] < o[k:])
-        k += 1
-    out = np.zeros(n, dtype=bool)
-    out[order] = hit
+    # Offsets are ranked first: the rolling minimum works on floating-point numbers.
+    ranks = np.unique(off, return_inverse=True)[1][order].astype("float64")
+    rows = pd.DataFrame({"code": codes[order], "rank": ranks}, index=pd.to_datetime(ts[order], unit="us"))
+    least = rows.groupby("code")["rank"].rolling(pd.Timedelta(window_us, unit="us"), closed="both").min().to_numpy()
+    out = np.zeros(len(ident), dtype=bool)
+    out[order] = least < ranks
     return out
 
 
-def _group_fn(window_us: int, ttl_ms: int):
+def _group_fn(window_us: int, ttl_ms: int | None):
     def fn(key, batches, state):
         if state.hasTimedOut:
             state.remove()
@@ -79,9 +70,10 @@ def _group_fn(window_us: int, ttl_ms: int):
         retry = retry_flags(sha, ts, off, window_us)[n_old:]
         keep = fresh.loc[~retry, ["topic", "partition", "offset"]]
         arrived_all = np.array(arrived + [now] * len(fresh), dtype="int64")
-        live = arrived_all >= now - ttl_ms
+        live = arrived_all >= (0 if ttl_ms is None else now - ttl_ms)
         state.update((sha[live].tolist(), ts[live].tolist(), off[live].tolist(), arrived_all[live].tolist()))
-        state.setTimeoutDuration(ttl_ms)
+        if ttl_ms is not None:
+            state.setTimeoutDuration(ttl_ms)
         if len(keep):
             yield keep
 
@@ -89,7 +81,7 @@ def _group_fn(window_us: int, ttl_ms: int):
 
 
 def non_retries(
-    messages: DataFrame, window: dt.timedelta = dt.timedelta(minutes=15), state_ttl: dt.timedelta = dt.timedelta(hours=2),
+    messages: DataFrame, window: dt.timedelta = dt.timedelta(minutes=15), state_ttl: dt.timedelta | None = None,
     buckets: int = 64,
 ) -> DataFrame:
     """The (topic, partition, offset) of every message that is not a retry (a streaming query).
@@ -106,7 +98,7 @@ def non_retries(
         F.pmod(F.xxhash64("key", F.sha2(F.col("value"), 256)), F.lit(buckets)).alias("bucket"),
     )
     return keyed.groupBy("topic", "partition", "bucket").applyInPandasWithState(
-        _group_fn(int(window.total_seconds() * 1e6), int(state_ttl.total_seconds() * 1000)),
+        _group_fn(int(window.total_seconds() * 1e6), None if state_ttl is None else int(state_ttl.total_seconds() * 1000)),
         OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout,
     )
 

@@ -18,7 +18,6 @@ from quayside.streaming.dedupe import start_dedupe
 from quayside.streaming.offsets import select_from_offsets
 from quayside.streaming.windows import start_throughput_partials, throughput_from_partials
 
-TABLE = "default.bronze_table"
 # Tags the bronze job spec sets on its table.
 TAGS = {"project": "ledger-lake", "environment": "development", "owner": "data_team"}
 EXPORT = "messages.parquet"
@@ -30,22 +29,22 @@ def export_source(folder: str, **kw) -> FileMessageSource:
     return FileMessageSource(folder=folder, pattern=EXPORT, **kw)
 
 
-def bronze_stream_spec(spark: SparkSession, name: str, source, topic: str, quarantine: bool = False) -> B.StreamSpec:
+def bronze_stream_spec(spark: SparkSession, name: str, source, topic: str, quarantine: bool = False, table: str | None = None) -> B.StreamSpec:
     root = run_folder(spark, name)
     return B.StreamSpec(
         source=source, output_path=root + "/bronze", checkpoint=root + "/checkpoint", topic=topic,
-        table=TABLE, tags=TAGS, change_feed=True, quarantine_path=root + "/quarantine" if quarantine else None,
+        table=table, tags=TAGS, change_feed=True, quarantine_path=root + "/quarantine" if quarantine else None,
     )
 
 
-def stream_json_to_bronze_job(spark: SparkSession, folder: str) -> DataFrame:
-    spec = bronze_stream_spec(spark, "stream_json_to_bronze", export_source(folder), JSON_TOPIC)
+def stream_json_to_bronze_job(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    spec = bronze_stream_spec(spark, "stream_json_to_bronze", export_source(folder), JSON_TOPIC, table=table)
     B.run_to_completion(B.start_json_bronze(spark, spec, available_now=True))
     return spark.read.parquet(spec.output_path)
 
 
-def stream_avro_to_bronze_job(spark: SparkSession, folder: str) -> DataFrame:
-    spec = bronze_stream_spec(spark, "stream_avro_to_bronze", export_source(folder), AVRO_TOPIC, quarantine=True)
+def stream_avro_to_bronze_job(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    spec = bronze_stream_spec(spark, "stream_avro_to_bronze", export_source(folder), AVRO_TOPIC, quarantine=True, table=table)
     B.run_to_completion(B.start_avro_bronze(spark, spec, read_table(spark, folder, "schema_versions"), available_now=True))
     return spark.read.parquet(spec.output_path)
 

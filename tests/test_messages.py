@@ -173,12 +173,3 @@ def test_payload_to_string_keeps_only_the_text(spark, sf_dir):
     msgs = spark.read.parquet(f"{sf_dir}/messages.parquet")
     out = M.payload_to_string(msgs)
     assert out.columns == ["value"] and out.count() == msgs.count()
-
-
-def test_module_decoder_agrees_where_available(spark, sf_dir):
-    if not M.spark_avro_available(spark):
-        pytest.skip("spark-avro is not on the classpath")
-    msgs, reg = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("messages", "schema_versions"))
-    a = M.decoded_avro(spark, msgs, reg).where("_good").count()
-    b = M.decoded_avro(spark, msgs, reg, engine="spark-avro").where("_good").count()
-    assert a == b
