@@ -25,6 +25,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def rows_at_a_time(df: DataFrame, rows: int) -> None:
+    """Set how many rows go to a Python process at a time, for this session's queries from now on.
+
+    Whole texts may be long, and each task holds a batch several times over.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def group_starts(rows: pd.DataFrame, keys: Sequence[str]) -> np.ndarray:
     """Where each group of equal ``keys`` begins in rows sorted by them."""
     new = np.zeros(len(rows), dtype=bool)

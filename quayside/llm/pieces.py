@@ -28,11 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 
+from quayside.llm.common import rows_at_a_time
 from quayside.sources.tables import read_table
 
 SPACE = "▁"
 #: Words whose ids a Python process remembers, at most.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 #: Documents encoded at a time: their ids are held until they are sent on.
 ROWS = 128
 
@@ -188,6 +189,7 @@ def encode_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     with open(model_file or default_model(), "rb") as file:
         model = file.read()
 
+    rows_at_a_time(docs, 4 * ROWS)
     own = [c for c in docs.columns if c not in ("ids", "restored")]
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.common import rows_at_a_time
 from quayside.sources.tables import read_table
 
 #: Places that words are hashed to.
@@ -120,6 +121,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) ->
     Of more than ``fit_rows`` those with the smallest hashes of their ids are
     taken, so the fitted rows, which the driver holds, are bounded.
     """
+    rows_at_a_time(docs, 1000)
     known = labels.filter(~held_out() & F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
 

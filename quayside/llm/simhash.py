@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.common import group_starts, stored, whole_groups
+from quayside.llm.common import group_starts, rows_at_a_time, stored, whole_groups
 from quayside.llm.components import components
 from quayside.sources.tables import read_table
 
@@ -122,9 +122,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     Documents belong together when fingerprints at most ``max_bits`` bits apart
     lead from one to the other; the smallest ``doc_id`` names them all.
     """
+    rows_at_a_time(docs, 1000)
     prints = stored(with_fingerprint(docs, shingle_words), "fingerprints")
     classes = prints.filter("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     classes = stored(classes, "fingerprint-classes")
+    rows_at_a_time(docs, 10_000)
     named = classes.join(components(fingerprint_links(classes, max_bits)), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
