@@ -33,7 +33,7 @@ from quayside.sources.tables import read_table
 
 SPACE = "▁"
 #: Words whose ids a Python process remembers, at most.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 #: Documents encoded at a time: their ids are held until they are sent on.
 ROWS = 128
 
