@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 BOM = bytes([0xEF, 0xBB, 0xBF])
@@ -24,8 +25,9 @@ END_MARK = "~end~"
 class JsonField:
     """One declared payload field: its name, JSON type and Spark type.
 
-    ``json_type`` is one of ``integer``, ``number``, ``string`` or ``object``;
-    object fields carry their own declared children.
+    ``json_type`` is one of ``integer``, ``number``, ``string``, ``boolean``,
+    ``object`` or ``array``; objects carry their declared fields as children,
+    arrays one child for their items.
     """
 
     name: str
@@ -49,6 +51,22 @@ ACTIVITY_JSON_FIELDS = (
 )
 
 
+def declared_fields(schema: StructType) -> tuple[JsonField, ...]:
+    """The payload fields that a Spark schema declares."""
+    return tuple(_declared(f.name, f.dataType) for f in schema.fields)
+
+
+def _declared(name: str, kind: DataType) -> JsonField:
+    if isinstance(kind, StructType):
+        return JsonField(name, "object", kind.simpleString(), declared_fields(kind))
+    if isinstance(kind, ArrayType):
+        return JsonField(name, "array", kind.simpleString(), (_declared("item", kind.elementType),))
+    json_types = {"bigint": "integer", "double": "number", "string": "string", "boolean": "boolean"}
+    if kind.simpleString() not in json_types:
+        raise ValueError(f"field {name}: payload schemas take {', '.join(json_types)}, struct and array, not {kind.simpleString()}")
+    return JsonField(name, json_types[kind.simpleString()], kind.simpleString())
+
+
 def _type_of(variant: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(variant, path, "variant"))
 
@@ -60,29 +78,52 @@ def _type_ok(t: Column, json_type: str) -> Column:
         ok = t.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
     elif json_type == "string":
         ok = t == "STRING"
+    elif json_type == "boolean":
+        ok = t == "BOOLEAN"
     elif json_type == "object":
         ok = t.startswith("OBJECT")
+    elif json_type == "array":
+        ok = t.startswith("ARRAY")
     else:
         raise ValueError(f"unknown JSON type {json_type!r}")
     return t.isNull() | (t == "VOID") | ok
 
 
 def _paths(fields, prefix: str = "$"):
-    """(path, field) for every declared field, children included."""
+    """(path, field) for every declared field, those of objects included."""
     for f in fields:
         path = f"{prefix}.{f.name}"
         yield path, f
-        yield from _paths(f.children, path)
+        if f.json_type == "object":
+            yield from _paths(f.children, path)
 
 
 def _type_col(path: str) -> str:
-    return "_t" + path[1:].replace(".", "_")
+    return "_type of " + path
+
+
+def _conforms(value: Column, field: JsonField) -> Column:
+    """Whether a variant ``value``, such as a list item, is null or of the declared type throughout."""
+    t = F.schema_of_variant(value)
+    ok = F.coalesce(_type_ok(t, field.json_type), F.lit(True))
+    if field.json_type == "array":
+        return ok & _items_conform(value, "$", field)
+    for child in field.children:
+        ok = ok & _conforms(F.try_variant_get(value, f"$.{child.name}", "variant"), child)
+    return ok
+
+
+def _items_conform(value: Column, path: str, field: JsonField) -> Column:
+    items = F.try_variant_get(value, path, "array<variant>")
+    return F.coalesce(F.forall(items, lambda item: _conforms(item, field.children[0])), F.lit(True))
 
 
 def _field_ok(field: JsonField, prefix: str = "$") -> Column:
     path = f"{prefix}.{field.name}"
-    t = F.col(_type_col(path))
+    t = F.col(f"`{_type_col(path)}`")
     ok = _type_ok(t, field.json_type)
+    if field.json_type == "array":
+        return ok & _items_conform(F.col("_v"), path, field)
     if field.children:
         inner = F.lit(True)
         for child in field.children:
@@ -91,16 +132,6 @@ def _field_ok(field: JsonField, prefix: str = "$") -> Column:
     return ok
 
 
-def _field_value(v: Column, field: JsonField, prefix: str = "$") -> Column:
-    path = f"{prefix}.{field.name}"
-    if field.children:
-        return F.when(
-            F.col(_type_col(path)).startswith("OBJECT"),
-            F.struct(*[_field_value(v, c, path).alias(c.name) for c in field.children]),
-        )
-    return F.try_variant_get(v, path, field.spark_type)
-
-
 def parsed_json(value: str | Column) -> Column:
     """Binary ``value`` as a variant if it is UTF-8 text of one JSON value and nothing else, else null.
 

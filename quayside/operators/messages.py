@@ -9,6 +9,7 @@ the same on a batch read of an export and on a streaming read.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ JSON_TOPIC = "acct.activity.json"
 AVRO_TOPIC = "acct.activity.avro"
 AVRO_SUBJECT = "acct.activity.avro-value"
 
+NO_TIME = np.iinfo("int64").min  # numpy's mark of a missing time
 POSITION = ["topic", "partition", "offset"]
 JSON_FIELD_NAMES = [f.name for f in ACTIVITY_JSON_FIELDS]
 
@@ -92,12 +94,14 @@ def decode_avro_messages(
             out = pdf[["topic", "partition", "offset", "timestamp", "key", "value", "schema_id"]].copy()
             for n, t in fields:
                 if n in ts_fields:
-                    micros = pd.array(cols[n], dtype="Int64")
-                    out[n] = pd.to_datetime(micros, unit="us", utc=True)
+                    micros = np.array([NO_TIME if v is None else v for v in cols[n]], dtype="int64")
+                    out[n] = pd.Series(micros.view("datetime64[us]"), index=out.index).dt.tz_localize("UTC")
                 elif t in ("bigint", "int"):
                     out[n] = pd.array(cols[n], dtype="Int64")
                 elif t in ("double", "float"):
-                    out[n] = pd.array(cols[n], dtype="Float64")
+                    missing = np.array([v is None for v in cols[n]], dtype=bool)
+                    numbers = np.array([0.0 if v is None else v for v in cols[n]], dtype="float64")
+                    out[n] = pd.arrays.FloatingArray(numbers, missing)  # tells NaN from null
                 else:
                     out[n] = pd.Series(cols[n], dtype=object, index=out.index)
             out["_good"] = good
