@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.json_payload import parsed_json
 from quayside.functions.names import normalized
 from quayside.operators.access import desired_memberships
 from quayside.sources.files import file_system
@@ -151,6 +152,61 @@ def object_access_matrix(acl_entries: DataFrame, desired_access: DataFrame) -> D
     )
 
 
+def published_grants(published_acls: DataFrame) -> DataFrame:
+    """One row per grant found in the published documents, and one with a null principal for each document."""
+    path = F.col("path")
+    inner = F.length(path) - len(ACL_PATH_PREFIX) - len(ACL_PATH_SUFFIX)
+    items = F.try_variant_get(parsed_json(F.col("document").cast("binary")), "$.access_control_list", "array<variant>")
+    grants = F.transform(items, lambda i: F.struct(
+        F.try_variant_get(i, "$.user_name", "string").alias("user"),
+        F.try_variant_get(i, "$.group_name", "string").alias("group"),
+        F.try_variant_get(i, "$.permission_level", "string").alias("permission_level"),
+    ))
+    no_grant = F.lit(None).cast("struct<user:string,group:string,permission_level:string>")
+    return (
+        published_acls.where(path.startswith(ACL_PATH_PREFIX) & path.endswith(ACL_PATH_SUFFIX) & (inner > 0))
+        .select(
+            F.substring(path, F.lit(len(ACL_PATH_PREFIX) + 1), inner).alias("object"),
+            F.explode(F.concat(F.array(no_grant), F.coalesce(grants, F.array()))).alias("g"),
+        )
+        .select(
+            "object",
+            F.when(F.col("g.user").isNotNull(), "user").when(F.col("g.group").isNotNull(), "group").alias("principal_type"),
+            F.coalesce("g.user", "g.group").alias("principal"),
+            "g.permission_level",
+        )
+    )
+
+
+def acl_drift(acl_entries: DataFrame, published_acls: DataFrame) -> DataFrame:
+    """Objects whose published document differs from the one that the configuration now builds.
+
+    ``added`` are grants that publishing would add, ``removed`` those that it would
+    take away. Objects without configured grants are left out, as publishing leaves
+    their documents alone; a document that cannot be read grants nothing.
+    """
+    grant = ["principal_type", "principal", "permission_level"]
+    both = acl_grants(acl_entries).select("object", *grant, F.lit(1).alias("wanted"), F.lit(0).alias("found")).unionByName(
+        published_grants(published_acls).select("object", *grant, F.lit(0).alias("wanted"), F.lit(1).alias("found"))
+    )
+    per_grant = both.groupBy("object", *grant).agg(F.max("wanted").alias("wanted"), F.max("found").alias("found"))
+    whole = F.col("principal").isNotNull() & F.col("permission_level").isNotNull()
+    only = {
+        "added": whole & (F.col("found") == 0),
+        "removed": whole & (F.col("wanted") == 0),
+    }
+    return (
+        per_grant.groupBy("object")
+        .agg(
+            F.max("wanted").alias("wanted"),
+            (F.max("found") == 1).alias("published"),
+            *[F.array_sort(F.collect_list(F.when(c, F.struct(*grant)))).alias(n) for n, c in only.items()],
+        )
+        .where((F.col("wanted") == 1) & (F.size("added") + F.size("removed") > 0))
+        .select("object", "published", "added", "removed")
+    )
+
+
 def acl_unknown_principals(acl_entries, directory_users, directory_groups) -> DataFrame:
     """ACL principals with no directory user or group of that name, and how many objects grant to them."""
     grants = acl_grants(acl_entries).select("object", "principal_type", "principal", normalized("principal").alias("name"))
@@ -205,6 +261,10 @@ def object_access_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
     return object_access_matrix(read_table(spark, folder, "acl_entries"), read_table(spark, folder, "desired_access"))
 
 
+def acl_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    return acl_drift(read_table(spark, folder, "acl_entries"), read_table(spark, folder, "published_acls"))
+
+
 def acl_unknown_principals_job(spark: SparkSession, folder: str) -> DataFrame:
     return acl_unknown_principals(*(read_table(spark, folder, t) for t in ("acl_entries", "directory_users", "directory_groups")))
 
@@ -272,3 +332,26 @@ JOIN (SELECT lower(trim(user_name)) AS name, bool_or(active) AS any_active FROM
   ON u.name = lower(trim(g.principal))
 WHERE g.principal_type = 'user' AND NOT u.any_active
 """
+
+ACL_DRIFT_SQL = f"""
+WITH cfg AS ({ACL_GRANTS_SQL}),
+docs AS (
+  SELECT substr(path, 8, length(path) - 12) AS object, CASE WHEN json_valid(document) THEN document END AS document
+  FROM published_acls WHERE path LIKE '/unity/_%/\\_acl' ESCAPE '\\'),
+items AS (
+  SELECT object, unnest(from_json(json_extract(document, '$.access_control_list'), '["json"]')) AS i FROM docs),
+pub AS (
+  SELECT DISTINCT object, CASE WHEN i->>'user_name' IS NOT NULL THEN 'user' ELSE 'group' END AS principal_type,
+         coalesce(i->>'user_name', i->>'group_name') AS principal, i->>'permission_level' AS permission_level
+  FROM items WHERE coalesce(i->>'user_name', i->>'group_name') IS NOT NULL AND i->>'permission_level' IS NOT NULL),
+diff AS (
+  SELECT *, true AS added FROM (SELECT * FROM cfg EXCEPT SELECT * FROM pub)
+  UNION ALL
+  SELECT *, false FROM (SELECT * FROM pub EXCEPT SELECT * FROM cfg) WHERE object IN (SELECT object FROM cfg)),
+g AS (
+  SELECT object, added, {{'principal_type': principal_type, 'principal': principal, 'permission_level': permission_level}} AS g,
+         row_number() OVER (PARTITION BY object ORDER BY principal_type, principal, permission_level) AS n FROM diff)
+SELECT object, object IN (SELECT object FROM docs) AS published,
+       coalesce(list(g ORDER BY n) FILTER (added), []) AS added, coalesce(list(g ORDER BY n) FILTER (NOT added), []) AS removed
+FROM g GROUP BY object
+"""

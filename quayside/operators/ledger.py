@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.sources.tables import read_table, read_target
@@ -124,6 +124,24 @@ def latest_versions(bronze: DataFrame, key: str = "entry_id") -> DataFrame:
     return best.select(key, *[F.col(f"_b.{c}").alias(c) for c in bronze.columns if c != key]).select(*bronze.columns)
 
 
+def entry_history(source: DataFrame, bronze: DataFrame, key: str = "entry_id", column: str = CHANGE_COLUMN) -> DataFrame:
+    """Every version of every entry with the time it held: ``valid_from`` up to, not including, ``valid_to``.
+
+    Rows of both tables with one key and change value are one version; the source's
+    values win over bronze's. A null change value is the oldest version, and the
+    newest version of an entry has no end. One shuffle on the key serves both steps.
+    """
+    order = ["ingested_at", "status", "amount"]
+    rest = [c for c in source.columns if c not in (key, column, *order)]
+    both = source.withColumn("_of_source", F.lit(1)).unionByName(bronze.withColumn("_of_source", F.lit(0)), allowMissingColumns=True)
+    versions = both.repartition(key).groupBy(key, column).agg(F.max(F.struct("_of_source", *order, *rest)).alias("_v"))
+    following = F.lead(column).over(Window.partitionBy(key).orderBy(F.col(column).asc_nulls_first()))
+    return versions.select(
+        key, *[F.col(f"_v.{c}").alias(c) for c in source.columns if c not in (key, column)],
+        F.col(column).alias("valid_from"), following.alias("valid_to"),
+    )
+
+
 def exact_duplicates(bronze: DataFrame) -> DataFrame:
     """Distinct rows stored two or more times (nulls equal), with their copy count."""
     return bronze.groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
@@ -283,14 +301,6 @@ def column_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return column_profile(read_table(spark, folder, "ledger_entries"))
 
 
-CHANGE_FEED_START = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
-CHANGE_FEED_END = dt.datetime(2025, 5, 8, tzinfo=dt.timezone.utc)
-
-
-def change_feed_job(spark: SparkSession, folder: str) -> DataFrame:
-    return change_feed(read_table(spark, folder, "ledger_bronze"), CHANGE_FEED_START, CHANGE_FEED_END)
-
-
 def schema_evolution_check_job(spark: SparkSession, folder: str) -> DataFrame:
     return schema_changes(*_pair(spark, folder))
 
@@ -384,3 +394,19 @@ old AS (
   FROM ({BRONZE_LATEST_VERSION_SQL}) WHERE entry_id NOT IN (SELECT entry_id FROM inc))
 SELECT * FROM inc UNION ALL SELECT * FROM old
 """
+
+LEDGER_HISTORY_SQL = """
+WITH both_tables AS (
+  SELECT entry_id, account_key, region, entry_date, status, amount, currency, memo, channel, last_updated,
+         NULL::TIMESTAMPTZ AS ingested_at, 1 AS of_source FROM ledger_entries
+  UNION ALL
+  SELECT entry_id, account_key, region, entry_date, status, amount, currency, memo, NULL, last_updated, ingested_at, 0 FROM ledger_bronze),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY entry_id, last_updated
+    ORDER BY of_source DESC, ingested_at DESC NULLS LAST, status DESC NULLS LAST, amount DESC NULLS LAST, account_key DESC NULLS LAST,
+             region DESC NULLS LAST, entry_date DESC NULLS LAST, currency DESC NULLS LAST, memo DESC NULLS LAST) AS rn
+  FROM both_tables)
+SELECT entry_id, account_key, region, entry_date, status, amount, currency, memo, channel, last_updated AS valid_from,
+       lead(last_updated) OVER (PARTITION BY entry_id ORDER BY last_updated NULLS FIRST) AS valid_to
+FROM ranked WHERE rn = 1
+"""
