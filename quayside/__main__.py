@@ -1,6 +1,7 @@
-"""Command-line runner for load specs.
+"""Command-line runner for load and stream specs.
 
     python -m quayside load SPEC.yaml          # full or incremental load, by the spec
+    python -m quayside stream SPEC.yaml        # stream a topic into bronze until stopped
     python -m quayside state STATE_PATH        # latest recorded run per job
 
 A spec with an ``incremental`` block runs an incremental load (appending from
@@ -17,7 +18,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from quayside.plans import loads
-from quayside.plans.spec import load_spec_from_yaml
+from quayside.plans.spec import load_spec_from_yaml, stream_spec_from_yaml
+from quayside.streaming.bronze import run_to_completion, start_stream
 
 
 def run_load(spark: SparkSession, spec_path: str) -> dict:
@@ -41,12 +43,17 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     sub = parser.add_subparsers(dest="command", required=True)
     p_load = sub.add_parser("load", help="run the load a spec describes")
     p_load.add_argument("spec")
+    p_stream = sub.add_parser("stream", help="run the stream a spec describes")
+    p_stream.add_argument("spec")
+    p_stream.add_argument("--available-now", action="store_true", help="stop once everything there is has been read")
     p_state = sub.add_parser("state", help="show the latest recorded run per job")
     p_state.add_argument("state_path")
     args = parser.parse_args(argv)
     spark = spark or SparkSession.builder.appName("quayside").getOrCreate()
     if args.command == "load":
         print(json.dumps(run_load(spark, args.spec)))
+    elif args.command == "stream":
+        run_to_completion(start_stream(spark, stream_spec_from_yaml(args.spec), args.available_now))
     else:
         for row in loads.latest_load_state(spark, args.state_path).collect():
             print(json.dumps({k: (v.isoformat() if hasattr(v, "isoformat") else v) for k, v in row.asDict().items()}))

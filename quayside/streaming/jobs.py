@@ -14,6 +14,7 @@ from quayside.session import run_folder
 from quayside.sources.messages import FileMessageSource, read_message_stream
 from quayside.sources.tables import read_table
 from quayside.streaming import bronze as B
+from quayside.streaming.current import BUCKET, start_current_state
 from quayside.streaming.dedupe import start_dedupe
 from quayside.streaming.offsets import select_from_offsets
 from quayside.streaming.windows import start_throughput_partials, throughput_from_partials
@@ -49,6 +50,13 @@ def stream_avro_to_bronze_job(spark: SparkSession, folder: str, table: str | Non
     return spark.read.parquet(spec.output_path)
 
 
+def stream_bronze_upsert_job(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The JSON topic's current state, one row per payload id."""
+    spec = bronze_stream_spec(spark, "stream_bronze_upsert", export_source(folder), JSON_TOPIC, table=table)
+    B.run_to_completion(start_current_state(spark, spec, available_now=True))
+    return spark.read.parquet(spec.output_path).drop(BUCKET)
+
+
 def dedupe_retried_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "dedupe_retried_messages")
     q = start_dedupe(read_message_stream(spark, export_source(folder)), root + "/out", root + "/checkpoint", available_now=True)
