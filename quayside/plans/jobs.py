@@ -6,17 +6,20 @@ returns what the job wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.times import utc_date
 from quayside.operators import access as A
 from quayside.operators.acl import acl_publish_job
-from quayside.operators.ledger import high_water_mark, increment, latest_versions
+from quayside.operators.ledger import change_feed, entry_history, high_water_mark, increment, latest_versions
 from quayside.plans import loads
 from quayside.plans.spec import FileSource, IncrementalSpec, LoadSpec, TargetSpec
 from quayside.session import run_folder
 from quayside.sinks.bronze import read_table_at, write_table
+from quayside.sinks.catalog import register_table
 from quayside.sources.tables import read_table
 
 
@@ -43,6 +46,20 @@ def upsert_current_state_job(spark: SparkSession, folder: str) -> DataFrame:
     return loads.upsert_current_state(spark, path, increment(source, high_water_mark(bronze)))
 
 
+def ledger_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the validity-time history of the ledger as a table, and read it back."""
+    history = entry_history(read_table(spark, folder, "ledger_entries"), read_table(spark, folder, "ledger_bronze"))
+    path = run_folder(spark, "ledger_history") + "/history"
+    write_table(history, path, "parquet", "overwrite")
+    return spark.read.schema(history.schema).parquet(path)
+
+
+def table_changes(spark: SparkSession, table: str, path: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Rows that the bronze table at ``path`` took in from ``start`` to ``end``; its change feed is on from creation."""
+    register_table(spark, table, path, change_feed=True)
+    return change_feed(spark.table(table), start, end)
+
+
 def null_change_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     path = run_folder(spark, "null_change_quarantine") + "/bronze_quarantine"
     return loads.quarantine_null_changes(read_table(spark, folder, "ledger_entries"), path)
