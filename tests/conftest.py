@@ -16,7 +16,7 @@ from quayside.session import local_session
 TABLES = [
     "messages", "schema_versions", "ledger_entries", "ledger_bronze", "load_runs",
     "directory_users", "directory_groups", "group_members", "group_grants",
-    "desired_access", "acl_entries", "table_files",
+    "desired_access", "acl_entries", "table_files", "published_acls", "quote_messages",
 ]
 
 
@@ -74,7 +74,7 @@ def _norm(v):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())  # DuckDB's form of a struct
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):

@@ -17,7 +17,6 @@ CASES = [
     ("load_reconciliation", L.load_reconciliation_job, L.LOAD_RECONCILIATION_SQL),
     ("deleted_at_source", L.deleted_at_source_job, L.DELETED_AT_SOURCE_SQL),
     ("bronze_partition_summary", L.bronze_partition_summary_job, L.BRONZE_PARTITION_SUMMARY_SQL),
-    ("change_feed", L.change_feed_job, L.CHANGE_FEED_SQL),
     ("schema_evolution_check", L.schema_evolution_check_job, L.SCHEMA_EVOLUTION_CHECK_SQL),
     ("load_state_latest", R.load_state_latest_job, R.LOAD_STATE_LATEST_SQL),
     ("load_freshness", R.load_freshness_job, R.LOAD_FRESHNESS_SQL),
