@@ -34,7 +34,7 @@ REPEAT_BYTES = 200
 #: Bytes of an anchor.
 ANCHOR_BYTES = 64
 #: Text that a task looks at in one piece.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 #: Text in a shard that is sorted on its own, and text that is merged at once: small enough for a processor's cache.
 SHARD_BYTES, MERGE_BYTES = 1 << 15, 1 << 16
 
