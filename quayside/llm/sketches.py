@@ -2,9 +2,11 @@
 
 A sketch keeps every shingle hash below a fixed fraction of the hash range, so
 it grows with its text and sketches of unequal texts stay comparable: the
-sketch of a union is the union of the sketches. So that short texts are not
-left with next to nothing, the smallest ``LEAST`` hashes stay too; a sketch is
-then complete up to its own threshold, and two are compared up to the lower one.
+sketch of a union is the union of the sketches. The fraction is large enough for
+a passage of fifty words to be found in a text of any length. So that short
+texts are not left with next to nothing, the smallest ``LEAST`` hashes stay too;
+a sketch is then complete up to its own threshold, and two are compared up to
+the lower one.
 
 Nulls and odd rows: a null text counts as empty; a text of fewer than five
 words is one shingle; an empty text has one shingle, the empty one.
@@ -20,9 +22,9 @@ from quayside.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 #: One hash in so many is kept.
-SCALE = 32
+SCALE = 4
 #: So many of the smallest hashes are kept at least.
-LEAST = 16
+LEAST = 64
 #: Hashes are taken as 52-bit numbers: 13 hexadecimal digits, exact in any language.
 HASH_BITS = 52
 
@@ -57,6 +59,7 @@ def compared(a: Column, b: Column, scale: int = SCALE, least: int = LEAST) -> Co
     """Likeness of two sketches: ``resemblance``, and ``containment`` of the smaller in the larger.
 
     Only hashes below both thresholds count; there, both sketches are complete.
+    Where a text of a few words has none there, its containment is unknown: null.
     """
     fixed = F.lit((1 << HASH_BITS) // scale)
     full = F.lit(1 << HASH_BITS)
@@ -72,7 +75,7 @@ def compared(a: Column, b: Column, scale: int = SCALE, least: int = LEAST) -> Co
         either = F.size(x) + F.size(y) - both
         return F.struct(
             F.when(either > 0, both / either).otherwise(0.0).alias("resemblance"),
-            F.when(F.least(F.size(x), F.size(y)) > 0, both / F.least(F.size(x), F.size(y))).otherwise(0.0).alias("containment"),
+            F.when(F.least(F.size(x), F.size(y)) > 0, both / F.least(F.size(x), F.size(y))).alias("containment"),
         )
 
     return _let(F.least(reach(a), reach(b)), likeness)

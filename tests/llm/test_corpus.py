@@ -129,6 +129,16 @@ def test_sketches_estimate_likeness(spark):
     assert part[1] == pytest.approx(1.0, abs=0.01) and part[0] < 0.25
 
 
+def test_short_texts_are_found_in_long_ones(spark):
+    from pyspark.sql import functions as F
+
+    long = words(1, 4000)
+    parts = [" ".join(long.split()[i : i + 52]) for i in range(0, 3900, 60)]
+    frame = spark.createDataFrame([(p, long) for p in parts] + [(words(i, 52), long) for i in range(2, 9)], "a string, b string")
+    got = frame.select(sketches.compared(sketches.sketch(F.col("a")), sketches.sketch(F.col("b")))["containment"]).collect()
+    assert [r[0] for r in got] == [1.0] * len(parts) + [0.0] * 7
+
+
 def test_following_documents_wrap_around(spark):
     ids = [5, 1, 9, 200, 77]
     found = {r["doc_id"]: r["previous_id"] for r in sketches.following(spark.createDataFrame([(i,) for i in ids], "doc_id long")).collect()}
