@@ -233,6 +233,23 @@ def test_replies_follow_what_they_quote(spark):
     assert got[3]["text"] == "Fine." and [tuple(q) for q in got[3]["quotes"]] == [(1, 2), (2, 1)]
 
 
+def test_repeated_words_are_linked_within_their_conversation(spark):
+    # Made-up messages: two conversations with the same beginning, and short replies that others wrote too.
+    rows = [
+        (1, "Hello all.\n\nIs it done?"), (2, "> Hello all.\n>\n> Is it done?\n\nYes."),
+        (11, "Hello all.\n\nIs it done?"), (12, "> Is it done?\n\nYes."), (13, "Who has the key?"), (14, "> Who has the key?\n\nYes."),
+        (15, ">> Is it done?\n> Yes.\n\nGood."), (16, "Hello all."), (17, "> Hello all.\n>\n> Is it done?\n\nNo."),
+    ]
+    rows += [(i, "Same.") if i % 2 else (i, "> Same.\n\nIndeed.") for i in range(101, 301)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that a common passage spans ranges
+    try:
+        got = {r["message_id"]: r for r in quotes.reply_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {i: got[i]["reply_to"] for i in range(1, 18) if i in got} == {1: None, 2: 1, 11: None, 12: 11, 13: None, 14: 13, 15: 12, 16: None, 17: 11}
+    assert all(got[i]["reply_to"] == i - 1 for i in range(102, 301, 2))
+
+
 def test_sha_of_kept_text_is_reproducible(odd_docs):
     found = repeats.with_repeats_removed(odd_docs).filter("doc_id = 6").collect()
     assert {hashlib.sha256(bytes(r["kept"])).hexdigest() for r in found} == {hashlib.sha256(b"one").hexdigest()}
