@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by a neighbour graph (NN-descent).
 
 A vertex's neighbours are likely to be neighbours of each other. Starting from
-rough neighbours found by random projections, each round brings every vertex's
+rough neighbours found by random projections, and from a few random ones so that
+outlying vertices are linked too, each round brings every vertex's
 neighbours, and those it is a neighbour of, together, compares them, and keeps
 for each vertex the best ones found, until little changes. A query then walks
 the graph greedily: it looks at the neighbours of the best vertices that it has
@@ -33,6 +34,8 @@ DEGREE = 24
 BREADTH = 256
 #: Sets of random projections that the graph starts from, and vertices in a bucket of theirs, on average.
 PROJECTIONS, BUCKET = 4, 64
+#: Vertices that are compared at once; larger buckets are split first.
+WHOLE = 512
 #: Rounds end when fewer than this share of all neighbours are new.
 SETTLED = 0.02
 ROUNDS = 12
@@ -56,7 +59,7 @@ def compared_within(groups: DataFrame, most: int) -> DataFrame:
     """Compare the vertices of each ``owner`` (``owner, id, code, bar``) with each other.
 
     Returns for each vertex up to ``most`` others whose score is above its ``bar``.
-    Groups of more than 512 rows are compared in parts.
+    A group is compared whole, in blocks of rows.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -65,16 +68,15 @@ def compared_within(groups: DataFrame, most: int) -> DataFrame:
             starts = np.append(group_starts(rows, ["owner"]), len(rows))
             found = []
             for begin, end in zip(starts, starts[1:]):
-                for a in range(begin, end, 512):
-                    b = min(end, a + 512)
-                    if b - a > 1:
-                        scores = vectors[a:b] @ vectors[a:b].T
-                        np.fill_diagonal(scores, -np.inf)
-                        if b - a > most:
-                            least = np.partition(scores, -most, axis=1)[:, -most]
-                            scores[scores < least[:, None]] = -np.inf
-                        i, j = np.nonzero(scores > bars[a:b, None])
-                        found.append((ids[a + i], ids[a + j], scores[i, j]))
+                for a in range(begin, end if end - begin > 1 else begin, WHOLE):
+                    b = min(end, a + WHOLE)
+                    scores = vectors[a:b] @ vectors[begin:end].T
+                    scores[np.arange(b - a), np.arange(a, b) - begin] = -np.inf
+                    if end - begin > most:
+                        least = np.partition(scores, -most, axis=1)[:, -most]
+                        scores[scores < least[:, None]] = -np.inf
+                    i, j = np.nonzero(scores > bars[a:b, None])
+                    found.append((ids[a + i], ids[begin + j], scores[i, j]))
             if found:
                 yield pd.DataFrame(dict(zip(("id", "other", "score"), map(np.concatenate, zip(*found)))))
 
@@ -87,9 +89,46 @@ def _best(candidates: DataFrame, key: str, other: str, most: int) -> DataFrame:
     return candidates.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= most)
 
 
+def split_buckets(buckets: DataFrame, most: int = WHOLE, seed: int = 12) -> DataFrame:
+    """``buckets`` (``id, code, owner``) with those of more than ``most`` vertices split until none is larger.
+
+    Each step halves the large buckets at the medians of three random
+    projections, so vertices that point nearly the same way are told apart too.
+    """
+    done, step = [], 0
+    while True:
+        large = buckets.groupBy("owner").agg(F.count("*").alias("size")).filter(F.col("size") > most).select("owner")
+        large = stored(large, "large-buckets")
+        if not large.limit(1).count():
+            break
+        done.append(buckets.join(large, "owner", "left_anti").select("id", "code", "owner"))
+        step += 1
+
+        def project(batches: Iterator[pd.DataFrame], step: int = step) -> Iterator[pd.DataFrame]:
+            for rows in batches:
+                if len(rows):
+                    vectors = unpacked(rows["code"].to_numpy()).astype(np.float64)
+                    places = vectors @ np.random.default_rng([seed, step]).normal(size=(vectors.shape[1], 3))
+                    # Vertices with equal codes are told apart by their ids.
+                    noise = pd.util.hash_array(rows["id"].to_numpy(np.int64)).astype(np.float64) / 2.0**64
+                    places += 1e-9 * np.linalg.norm(vectors, axis=1)[:, None] * noise[:, None]
+                    yield rows.assign(x=places[:, 0], y=places[:, 1], z=places[:, 2])
+
+        placed = buckets.join(large, "owner", "left_semi").select("id", "code", "owner")
+        placed = stored(placed.mapInPandas(project, "id long, code binary, owner long, x double, y double, z double"), "projected")
+        medians = placed.groupBy("owner").agg(*[F.percentile_approx(c, 0.5).alias(f"{c}_half") for c in "xyz"])
+        side = [(F.col(c) > F.col(f"{c}_half")).cast("long") for c in "xyz"]
+        buckets = placed.join(medians, "owner").select("id", "code", F.xxhash64("owner", F.lit(step), *side).alias("owner"))
+        buckets = stored(buckets, "buckets")
+    for part in done:
+        buckets = buckets.unionByName(part)
+    return buckets
+
+
 def neighbour_graph(codes: DataFrame, degree: int = DEGREE, seed: int = 11) -> DataFrame:
     """``id, other, score``: for each vertex of ``codes`` (``id, code``) about the ``degree`` nearest others."""
-    bits = max(0, int(np.log2(max(1, codes.count()) / BUCKET)))
+    count = codes.count()
+    bits = max(0, int(np.log2(max(1, count) / BUCKET)))
 
     def scatter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -98,9 +137,13 @@ def neighbour_graph(codes: DataFrame, degree: int = DEGREE, seed: int = 11) -> D
                 planes = np.random.default_rng(seed).normal(size=(PROJECTIONS, vectors.shape[1], bits))
                 for i, plane in enumerate(planes):
                     bucket = ((vectors @ plane > 0) << np.arange(bits)).sum(axis=1).astype(np.int64)
-                    yield rows.assign(owner=bucket * PROJECTIONS + i, bar=np.float32(-np.inf))
+                    yield rows.assign(owner=bucket * PROJECTIONS + i)
 
-    start = compared_within(codes.mapInPandas(scatter, "id long, code binary, owner long, bar float"), degree)
+    buckets = split_buckets(stored(codes.mapInPandas(scatter, "id long, code binary, owner long"), "buckets"))
+    # Random groups link every vertex, also one that is alone in all its buckets.
+    groups = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(max(1, count // BUCKET)))
+    buckets = buckets.unionByName(codes.select("id", "code", (-1 - groups).alias("owner")))
+    start = compared_within(buckets.withColumn("bar", F.lit(float("-inf")).cast("float")), degree)
     start = start.groupBy("id", "other").agg(F.max("score").alias("score"))
     graph = stored(_best(start, "id", "other", degree).select("id", "other", "score", F.lit(True).alias("new")), "graph")
     for _ in range(ROUNDS):

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 import xxhash
@@ -224,6 +225,28 @@ def test_nearest_neighbours_reach_their_recall(spark):
     assert hits / 20 / len(found) >= 0.9
 
 
+def test_neighbours_of_clustered_vectors_and_outliers(spark):
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(3, 32))
+    vectors = np.concatenate([c + 0.05 * rng.normal(size=(n, 32)) for c, n in zip(centres, (2500, 900, 560))] + [3 * rng.normal(size=(40, 32))])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    asked = [*range(0, 3960, 40), *range(3960, 4000)]
+    found = {i: set() for i in asked}
+    for r in neighbours.nearest(frame, frame.filter(frame.vec_id.isin(asked))).collect():
+        found[r["query_id"]].add(r["vec_id"])
+    assert {len(ids) for ids in found.values()} == {20}
+    hits = {q: len(ids & set([i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:20])) / 20 for q, ids in found.items()}
+    inside, outside = (np.mean([h for q, h in hits.items() if (q >= 3960) == far]) for far in (False, True))
+    assert inside >= 0.9 and outside >= 0.9, (inside, outside)
+
+
+def test_large_buckets_are_split_whole(spark):
+    same = neighbours.packed(pd.Series(list(np.ones((3000, 8)))))
+    rows = [(i, bytes(c), i % 2 if i < 100 else 1) for i, c in enumerate(same)]
+    parts = neighbours.split_buckets(spark.createDataFrame(rows, "id long, code binary, owner long")).select("id", "owner").collect()
+    assert sorted(r["id"] for r in parts) == list(range(3000)) and max(Counter(r["owner"] for r in parts).values()) <= 512
+
+
 def test_replies_follow_what_they_quote(spark):
     rows = [(1, "Shall we meet?\n\nOn Friday."), (2, "> On  friday.\n\nYes."), (3, ">> Shall we\n>> MEET?\n> Yes.\nFine."), (4, "> never said\nHm."), (5, None), (5, None)]
     got = {r["message_id"]: r for r in quotes.reply_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
