@@ -196,6 +196,23 @@ def graph_search(codes: DataFrame, graph: DataFrame, queries: DataFrame, breadth
     return seen.select("query", "id", "score")
 
 
+def within_reach(walked: DataFrame, vertices: DataFrame, most: int) -> DataFrame:
+    """``query, id`` of all in ``walked`` that may be among the ``most`` best by the original vectors.
+
+    Rounding a component to a byte moves it by half a step at most, which
+    bounds how far a score can be off.
+    """
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
+    step = F.array_max(F.transform("embedding", F.abs)) / 127
+    sizes = vertices.select("id", norm.alias("norm"), (0.51 * step * F.sqrt(F.size("embedding"))).alias("off"))
+    asked = sizes.select(F.col("id").alias("query"), F.col("norm").alias("query_norm"), F.col("off").alias("query_off"))
+    error = F.col("query_off") * F.col("norm") + (F.col("query_norm") + F.col("query_off")) * F.col("off")
+    bounded = walked.join(sizes, "id").join(asked, "query").select("query", "id", (F.col("score") - error).alias("score"), (F.col("score") + error).alias("top"))
+    placed = bounded.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"))))
+    bar = F.min(F.when(F.col("place") <= most, F.col("score"))).over(Window.partitionBy("query"))
+    return placed.withColumn("bar", bar).filter("top >= bar").select("query", "id")
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, most: int = 20, breadth: int = BREADTH) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``most`` vectors with the largest inner products found for each query.
 
@@ -215,7 +232,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = 20, breadth: int
     codes = stored(first.select("id", F.pandas_udf(packed, "binary")("embedding").alias("code")), "codes")
     asked = owners.join(queries.select("vec_id").distinct(), "vec_id", "left_semi").withColumnRenamed("vec_id", "query_id")
     walked = graph_search(codes, neighbour_graph(codes), asked.select("id").distinct(), breadth)
-    close = _best(walked, "query", "id", 3 * most + 1).select("query", "id")
+    # A query's own vertex is in view too, before all others.
+    close = within_reach(walked, first, 2 * most + 2)
     product = F.aggregate(F.zip_with("mine", "embedding", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
     exact = close.join(first.select(F.col("id").alias("query"), F.col("embedding").alias("mine")), "query").join(first, "id")
     exact = _best(exact.select("query", "id", product.alias("score")), "query", "id", 2 * most + 1).select("query", "id", "score")

@@ -240,6 +240,14 @@ def test_neighbours_of_clustered_vectors_and_outliers(spark):
     assert inside >= 0.9 and outside >= 0.9, (inside, outside)
 
 
+def test_vectors_closer_than_rounding_all_stay_for_exact_ranking(spark):
+    vectors = 1 + 1e-5 * np.random.default_rng(7).normal(size=(200, 16))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    walked = spark.range(200).selectExpr("0L query", "id", "float(if(id = 0, double('infinity'), 16)) score")
+    near = neighbours.within_reach(walked, frame.withColumnRenamed("vec_id", "id"), 42)
+    assert near.count() == 200
+
+
 def test_large_buckets_are_split_whole(spark):
     same = neighbours.packed(pd.Series(list(np.ones((3000, 8)))))
     rows = [(i, bytes(c), i % 2 if i < 100 else 1) for i, c in enumerate(same)]
