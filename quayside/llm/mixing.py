@@ -145,6 +145,8 @@ def mix(
         .join(starts.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")) & (F.col("d.slice") == F.col("s.slice")))
         .select("doc_id", "size", "tie", "d.slice", "source_no", "source_size", "target", "slice_start")
         .withColumn("start", F.col("slice_start") + F.sum("size").over(inside) - F.col("size"))
+        # Repeated rows without words differ in nothing else.
+        .withColumn("number", F.row_number().over(inside))
     )
     blocks = placed.withColumn(
         "block",
@@ -159,7 +161,7 @@ def mix(
     return (
         # Slots are as many as blocks, but look few where they are made: they must not be broadcast.
         blocks.join(output_slots(targets, block_words, shard_slots, most).hint("merge"), ["source_no", "block"], "left")
-        .groupBy("doc_id", "tie", "size", "start", "source_size", "target")
+        .groupBy("source_no", "slice", "number", "doc_id", "tie", "size", "start", "source_size", "target")
         .agg(F.array_sort(F.collect_list(taken)).alias("ranges"))
         .select(
             "doc_id",

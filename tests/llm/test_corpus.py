@@ -108,6 +108,11 @@ def test_mix_meets_targets_and_is_repeatable(odd_docs, no_docs):
     assert mixing.mix(no_docs).count() == mixing.mixed_documents(no_docs).count() == 0
 
 
+def test_mix_keeps_repeated_rows_without_words(spark):
+    docs = spark.createDataFrame([(1, "", "en", "a", 0)] * 3 + [(2, None, "en", None, 0)] * 2 + [(3, "some words", "en", "a", 10)] * 2, DOCS)
+    assert Counter(r["doc_id"] for r in mixing.mix(docs).collect()) == {1: 3, 2: 2, 3: 2}
+
+
 def test_index_permutation(spark):
     from pyspark.sql import functions as F
 
