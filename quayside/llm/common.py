@@ -33,6 +33,12 @@ def rows_at_a_time(df: DataFrame, rows: int) -> None:
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
+def columns_besides(df: DataFrame, names: Sequence[str]) -> list[str]:
+    """The columns of ``df`` but for ``names``, whatever their case; quoted, so that dots in them do no harm."""
+    taken = {n.lower() for n in names}
+    return [f"`{c}`" for c in df.columns if c.lower() not in taken]
+
+
 def group_starts(rows: pd.DataFrame, keys: Sequence[str]) -> np.ndarray:
     """Where each group of equal ``keys`` begins in rows sorted by them."""
     new = np.zeros(len(rows), dtype=bool)
