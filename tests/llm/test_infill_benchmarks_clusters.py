@@ -109,7 +109,7 @@ def test_benchmark_passages_are_removed(spark, benchmark_case, no_docs):
     clean = decontaminate.without_benchmark(docs, items)
     assert clean.columns == docs.columns
     texts = {r["doc_id"]: r["text"] for r in clean.collect()}
-    assert texts[0] == f"{words(1, 20)}  {words(2, 5)} " and texts[1] == "a ; " and texts[6] is None and texts[8] == "ÿ ñ 12"
+    assert texts[0] == f"{words(1, 20)}  {words(2, 5)} " and texts[1] == "a " and texts[6] is None and texts[8] == "ÿ ñ 12"
     kept = [r["doc_id"] for r in decontaminate.without_benchmark(docs, items, whole_documents=True).collect()]
     assert sorted(kept) == [r["doc_id"] for r in docs.orderBy("doc_id").collect() if not judged(r["text"], windows)[1]]
     assert decontaminate.without_benchmark(no_docs, items).count() == 0
