@@ -9,24 +9,24 @@ the same on a batch read of an export and on a streaming read.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.times import iso_utc_timestamp, utc_date
-from quayside.functions.avro import AvroDecodeError, WriterSchema, header_magic, header_schema_id, reader_fields
+from quayside.functions.avro import WriterSchema, decode_bodies, header_magic, header_schema_id, reader_fields
 from quayside.functions.json_payload import ACTIVITY_JSON_FIELDS, decode_json_values, json_type_name, parsed_json
 from quayside.functions.names import normalized
 from quayside.functions.ordering import running_max_before, top_k_per_group
 from quayside.operators.registry import newest_schema, registry_schemas
+from quayside.session import stored
 from quayside.sources.tables import read_table
 
 JSON_TOPIC = "acct.activity.json"
 AVRO_TOPIC = "acct.activity.avro"
 AVRO_SUBJECT = "acct.activity.avro-value"
 
-NO_TIME = np.iinfo("int64").min  # numpy's mark of a missing time
 POSITION = ["topic", "partition", "offset"]
 JSON_FIELD_NAMES = [f.name for f in ACTIVITY_JSON_FIELDS]
 
@@ -50,65 +50,38 @@ def decode_avro_messages(
     ``_reason`` is null for good messages and tombstones, else ``bad_magic_byte``,
     ``unknown_schema_id`` or ``bad_avro_body`` (checked in that order). Fields
     follow ``reader_schema``; fields the writer lacks are null. The header is
-    read JVM-side; only bodies go through the decoder, in Arrow batches.
+    read JVM-side; only values with a sound one go through the decoder, in Arrow batches.
     """
     fields = reader_fields(reader_schema)
-    ts_fields = {n for n, t in fields if t == "timestamp"}
-    framed = messages.where(F.col("topic") == topic).select(
-        "topic", "partition", "offset", "timestamp", "key", "value",
-        header_magic(F.col("value")).alias("_magic"), header_schema_id(F.col("value")).alias("schema_id"),
+    decoders = {i: w for i, w in ((i, _writer(text)) for i, text in writer_schemas.items()) if w}
+
+    @F.arrow_udf(", ".join(f"`{n}` {t}" for n, t in [*fields, ("_good", "boolean")]))
+    def bodies(values: pa.Array, schema_ids: pa.Array) -> pa.Array:
+        return decode_bodies(values, schema_ids, decoders, fields)
+
+    value, schema_id = F.col("value"), F.col("schema_id")
+    reason = (
+        F.when(F.coalesce(header_magic(value) != 0, F.lit(True)), "bad_magic_byte")
+        .when(~F.coalesce(schema_id.isin(*writer_schemas), F.lit(False)), "unknown_schema_id")
+        .when(~schema_id.isin(*decoders), "bad_avro_body")
+    )
+    framed = messages.where(F.col("topic") == topic).withColumn("schema_id", header_schema_id(value)).select(
+        *POSITION, "timestamp", "key", "value", "schema_id", F.when(value.isNotNull(), reason).alias("_reason"),
     )
-    known = dict(writer_schemas)
-    out_schema = (
-        "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary, schema_id int, "
-        + ", ".join(f"`{n}` {t}" for n, t in fields)
-        + ", _good boolean, _reason string"
+    # Not deterministic to the optimizer, so that no filter on a field decodes the bodies once more.
+    decoded = framed.withColumn("_body", bodies.asNondeterministic()(F.when(F.col("_reason").isNull(), value), schema_id))
+    damaged = F.col("value").isNotNull() & ~F.col("_good")
+    return decoded.select(*POSITION, "timestamp", "key", "value", "schema_id", "_body.*", "_reason").withColumn(
+        "_reason", F.coalesce("_reason", F.when(damaged, "bad_avro_body"))
     )
 
-    def decode(batches):
-        parsed: dict[int, WriterSchema] = {}
-        for pdf in batches:
-            cols = {n: [] for n, _ in fields}
-            good, reason = [], []
-            for value, magic, sid in zip(pdf["value"], pdf["_magic"], pdf["schema_id"]):
-                rec = None
-                if value is None:
-                    why = None
-                elif magic is None or pd.isna(magic) or int(magic) != 0:
-                    why = "bad_magic_byte"
-                elif sid is None or pd.isna(sid) or int(sid) not in known:
-                    why = "unknown_schema_id"
-                else:
-                    sid = int(sid)
-                    if sid not in parsed:
-                        parsed[sid] = WriterSchema(known[sid])
-                    try:
-                        rec = parsed[sid].decode(bytes(value[5:]))
-                        why = None
-                    except (AvroDecodeError, ValueError, KeyError, IndexError, TypeError):
-                        why = "bad_avro_body"
-                good.append(rec is not None)
-                reason.append(why)
-                for n, _ in fields:
-                    cols[n].append(rec.get(n) if rec is not None else None)
-            out = pdf[["topic", "partition", "offset", "timestamp", "key", "value", "schema_id"]].copy()
-            for n, t in fields:
-                if n in ts_fields:
-                    micros = np.array([NO_TIME if v is None else v for v in cols[n]], dtype="int64")
-                    out[n] = pd.Series(micros.view("datetime64[us]"), index=out.index).dt.tz_localize("UTC")
-                elif t in ("bigint", "int"):
-                    out[n] = pd.array(cols[n], dtype="Int64")
-                elif t in ("double", "float"):
-                    missing = np.array([v is None for v in cols[n]], dtype=bool)
-                    numbers = np.array([0.0 if v is None else v for v in cols[n]], dtype="float64")
-                    out[n] = pd.arrays.FloatingArray(numbers, missing)  # tells NaN from null
-                else:
-                    out[n] = pd.Series(cols[n], dtype=object, index=out.index)
-            out["_good"] = good
-            out["_reason"] = reason
-            yield out
-
-    return framed.mapInPandas(decode, out_schema)
+
+def _writer(schema: str) -> WriterSchema | None:
+    """The decoder of a registered schema; none if the schema describes no record."""
+    try:
+        return WriterSchema(schema)
+    except ValueError:
+        return None
 
 
 def decoded_avro(spark: SparkSession, messages: DataFrame, schema_versions: DataFrame) -> DataFrame:
@@ -191,6 +164,7 @@ def out_of_order_events(spark, messages, schema_versions) -> DataFrame:
     events = good_and_bad(spark, messages, schema_versions).where(
         F.col("good") & F.col("account").isNotNull() & F.col("occurred_at").isNotNull()
     ).select(*POSITION, "account", "occurred_at")
+    events = stored(events, "event_times")  # read twice below, decoded once
     with_prev = running_max_before(
         events, ["topic", "partition", "account"], ["offset"], "occurred_at",
         block=F.floor(F.col("offset") / OFFSET_BLOCK),
