@@ -13,9 +13,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.functions.names import is_log_path
-from quayside.sources.tables import read_target
+from quayside.sources.tables import Layout, read_target, save_layout, saved_layout, table_exists
 from quayside.operators.storage import retention_candidates
 
 
@@ -62,7 +63,13 @@ def write_table(
     A partitioned write first rebalances on the partition columns, so each
     partition value is written by few tasks (few, larger files); adaptive
     execution splits a hot partition value over several tasks instead of one.
+    A Parquet table's layout is noted beside its files.
     """
+    layout = _layout_to_write(df, path, mode, partition_by) if fmt == "parquet" else None
+    if layout and mode == "append":
+        save_layout(df.sparkSession, path, layout)  # first, so that no new column is overlooked if the write is cut off
+    if layout:
+        df = layout.to_folders(df)
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).mode(mode)
@@ -75,6 +82,19 @@ def write_table(
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.save(path)
+    if layout and mode != "append":
+        save_layout(df.sparkSession, path, layout)
+
+
+def _layout_to_write(df: DataFrame, path: str, mode: str, partition_by: tuple[str, ...]) -> Layout | None:
+    """The table's layout after the write; none where a table without a note, or one that the write leaves alone, exists."""
+    if mode == "overwrite" or not table_exists(df.sparkSession, path):
+        return Layout(df.schema, tuple(partition_by))
+    old = saved_layout(df.sparkSession, path)
+    if mode != "append" or old is None:
+        return None
+    known = {c.lower() for c in old.columns.names}
+    return Layout(StructType([*old.columns, *(f for f in df.schema if f.name.lower() not in known)]), old.partition_by)
 
 
 def read_table_at(spark: SparkSession, path: str, fmt: str = "parquet", columns: list[str] | None = None) -> DataFrame:
