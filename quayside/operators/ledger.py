@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from quayside.sources.tables import read_table, read_target
 
@@ -43,20 +44,30 @@ def high_water_mark(
     if target is None:
         return Mark(initial, "initial")
     value = None
+    newest = newest_micros(column, local=_is_local(target, column))
     if at_least is not None:
-        value = target.where(F.col(column) >= _ts(at_least)).agg(newest_micros(column)).first()[0]
+        value = target.where(F.col(column) >= _ts(at_least, target, column)).agg(newest).first()[0]
     if value is None:
-        value = target.agg(newest_micros(column)).first()[0]
+        value = target.agg(newest).first()[0]
     if value is None:
         return Mark(initial, "initial")
     return Mark(utc_time(value), "target")
 
 
-def newest_micros(column: str) -> Column:
-    """The largest value of a timestamp column as microseconds, which no time zone shifts on the way to Python."""
+def newest_micros(column: str, local: bool = False) -> Column:
+    """The largest value of a timestamp column as microseconds, which no time zone shifts on the way to Python.
+
+    ``local`` is for columns without a time zone: their times are taken as UTC.
+    """
+    if local:
+        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.max(column))
     return F.unix_micros(F.max(column).cast("timestamp"))
 
 
+def _is_local(df: DataFrame, column: str) -> bool:
+    return isinstance(df.select(column).schema[0].dataType, TimestampNTZType)
+
+
 def utc_time(micros: int) -> dt.datetime:
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
@@ -65,7 +76,10 @@ def mark_frame(spark: SparkSession, mark: Mark) -> DataFrame:
     return spark.createDataFrame([(mark.value, mark.origin)], "mark timestamp, origin string")
 
 
-def _ts(value: dt.datetime) -> Column:
+def _ts(value: dt.datetime, df: DataFrame | None = None, column: str = CHANGE_COLUMN) -> Column:
+    """``value`` as a literal, without a time zone if the change column of ``df`` has none."""
+    if df is not None and _is_local(df, column):
+        return F.lit(value.astimezone(dt.timezone.utc).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
     return F.lit(value).cast("timestamp")
 
 
@@ -75,7 +89,7 @@ def increment(source: DataFrame, mark: Mark, column: str = CHANGE_COLUMN) -> Dat
     The predicate is a plain column comparison, so it reaches the source scan
     (Parquet row-group statistics, or the database's WHERE over JDBC).
     """
-    return source.where(F.col(column) > _ts(mark.value))
+    return source.where(F.col(column) > _ts(mark.value, source, column))
 
 
 def lookback_increment(
@@ -87,8 +101,8 @@ def lookback_increment(
     A late-committed row is recognised by (key, change value) missing from the
     target; only the lookback window of the target is read for that anti-join.
     """
-    lo = _ts(mark.value - lookback)
-    hi = _ts(mark.value)
+    lo = _ts(mark.value - lookback, source, column)
+    hi = _ts(mark.value, source, column)
     window = source.where(F.col(column) >= lo)
     above = window.where(F.col(column) > hi)
     late = window.where(F.col(column) <= hi)

@@ -57,7 +57,7 @@ def _column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def _folder(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop path and the file system that it lies in."""
     found = spark._jvm.org.apache.hadoop.fs.Path(path)
     return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -65,21 +65,21 @@ def _folder(spark: SparkSession, path: str):
 
 def _notes(spark: SparkSession, path: str) -> list[int]:
     """Numbers of the notes at ``path``, the newest first."""
-    folder, store = _folder(spark, f"{path}/{NOTES}")
+    folder, store = hadoop_path(spark, f"{path}/{NOTES}")
     names = [f.getPath().getName() for f in store.listStatus(folder)] if store.exists(folder) else []
     return sorted((int(n.removesuffix(".json")) for n in names if n.removesuffix(".json").isdigit()), reverse=True)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything was written to ``path``; a missing or empty folder is no table, in any format."""
-    folder, store = _folder(spark, path)
+    folder, store = hadoop_path(spark, path)
     return store.exists(folder) and len(store.listStatus(folder)) > 0
 
 
 def saved_layout(spark: SparkSession, path: str) -> Layout | None:
     """What the table's newest whole note says; nothing where there is none."""
     for number in _notes(spark, path):
-        file, store = _folder(spark, f"{path}/{NOTES}/{number}.json")
+        file, store = hadoop_path(spark, f"{path}/{NOTES}/{number}.json")
         stream = store.open(file)
         try:
             found = json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
@@ -94,7 +94,7 @@ def saved_layout(spark: SparkSession, path: str) -> Layout | None:
 def save_layout(spark: SparkSession, path: str, layout: Layout) -> None:
     if saved_layout(spark, path) == layout:
         return
-    file, store = _folder(spark, f"{path}/{NOTES}/{max(_notes(spark, path), default=0) + 1}.json")
+    file, store = hadoop_path(spark, f"{path}/{NOTES}/{max(_notes(spark, path), default=0) + 1}.json")
     stream = store.create(file, False)  # fails if another load has just taken the number
     try:
         stream.write(json.dumps({"columns": layout.columns.jsonValue(), "partition_by": layout.partition_by}).encode())

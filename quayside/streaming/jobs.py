@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.operators.messages import AVRO_TOPIC, JSON_TOPIC
 from quayside.session import run_folder
 from quayside.sources.messages import FileMessageSource, read_message_stream
-from quayside.sources.tables import read_table
+from quayside.sources.tables import read_table, read_target
 from quayside.streaming import bronze as B
 from quayside.streaming.current import BUCKET, start_current_state
 from quayside.streaming.dedupe import start_dedupe
@@ -47,7 +47,7 @@ def stream_json_to_bronze_job(spark: SparkSession, folder: str, table: str | Non
 def stream_avro_to_bronze_job(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     spec = bronze_stream_spec(spark, "stream_avro_to_bronze", export_source(folder), AVRO_TOPIC, quarantine=True, table=table)
     B.run_to_completion(B.start_avro_bronze(spark, spec, read_table(spark, folder, "schema_versions"), available_now=True))
-    return spark.read.parquet(spec.output_path)
+    return read_target(spark, spec.output_path)
 
 
 def stream_bronze_upsert_job(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:

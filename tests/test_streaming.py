@@ -3,6 +3,10 @@
 from pyspark.sql import functions as F
 
 from quayside.operators import messages as M
+from quayside.plans.spec import stream_spec_from_dict
+from quayside.sources.messages import KAFKA_SCHEMA
+from quayside.sources.tables import Layout, hadoop_path, read_target, save_layout
+from quayside.streaming import bronze as B
 from quayside.streaming import dedupe, offsets
 from quayside.streaming import jobs as S
 from tests.conftest import assert_same_rows, duck, rows_of_spark
@@ -30,3 +34,53 @@ def test_avro_bronze_stream_keeps_good_rows_and_tombstones(spark, sf_dir):
     fields = [c for c in streamed.columns if c != "Ingested_At"]
     want = dec.where(F.col("_good") | F.col("value").isNull()).select(*fields)
     assert rows_of_spark(streamed.select(*fields)) == rows_of_spark(want)
+
+
+def _records(spark, rows):
+    """Made-up records of topic ``t`` with Kafka's columns, from (partition, offset) pairs."""
+    values = [(None, f'{{"n": {o}}}'.encode(), "t", p, o, None, 0) for p, o in rows]
+    return spark.createDataFrame(values, KAFKA_SCHEMA)
+
+
+def test_restarted_stream_ignores_new_starting_offsets(spark, tmp_path):
+    spec = {
+        "source": {"folder": f"{tmp_path}/in", "topic": "t"}, "schema": "n bigint",
+        "output_path": f"{tmp_path}/out", "checkpoint": f"{tmp_path}/checkpoint",
+    }
+
+    def run(starts):
+        source = spec["source"] | {"starting_offsets": {"t": starts}}
+        B.run_to_completion(B.start_stream(spark, stream_spec_from_dict(spec | {"source": source}), available_now=True))
+        return sorted(r.n for r in spark.read.parquet(spec["output_path"]).collect())
+
+    first = [(p, 10 * p + i) for p in range(4) for i in range(5)]
+    _records(spark, first).write.parquet(f"{tmp_path}/in")
+    assert run({"0": 3, "1": -2, "2": -1}) == [3, 4, 10, 11, 12, 13, 14, 30, 31, 32, 33, 34]
+    _records(spark, [(0, 5), (2, 25), (4, 40)]).write.mode("append").parquet(f"{tmp_path}/in")
+    assert run({"0": 1000, "2": 0}) == [3, 4, 5, 10, 11, 12, 13, 14, 25, 30, 31, 32, 33, 34, 40]
+
+
+def test_batch_cut_off_between_two_tables_is_finished_once(spark, tmp_path, monkeypatch):
+    rows = spark.range(100).repartition(3)
+    good, bad, staging = f"{tmp_path}/good", f"{tmp_path}/bad", f"{tmp_path}/staging"
+    for path in (good, bad):
+        save_layout(spark, path, Layout(rows.schema))
+    calls = []
+
+    def cut_off(session, path):
+        calls.append(path)
+        if len(calls) == failing:
+            raise OSError("cut off, for the test")
+        return hadoop_path(session, path)
+
+    monkeypatch.setattr(B, "hadoop_path", cut_off)
+    for failing in (2, 4, 6, 0):  # while staging, between the tables, in the middle of one, and not at all
+        calls.clear()
+        try:
+            B.append_once({good: rows.where("id < 70"), bad: rows.where("id >= 70")}, staging, 7)
+        except OSError:
+            assert failing
+    B.append_once({good: rows.where("id < 70"), bad: rows.where("id >= 70")}, staging, 7)
+    B.append_once({good: rows.where("id = 1"), bad: rows.where("id = 2")}, staging, 8)
+    assert sorted(r.id for r in read_target(spark, good).collect()) == sorted([*range(70), 1])
+    assert sorted(r.id for r in read_target(spark, bad).collect()) == sorted([*range(70, 100), 2])
