@@ -132,10 +132,14 @@ def latest_versions(bronze: DataFrame, key: str = "entry_id") -> DataFrame:
     A partial-then-final ``max`` over a struct whose leading fields are the
     ordering keys, so repeats collapse map-side before the shuffle on the key.
     """
-    order = ["last_updated", "ingested_at", "status", "amount"]
-    rest = [c for c in bronze.columns if c not in order and c != key]
-    best = bronze.groupBy(key).agg(F.max(F.struct(*order, *rest)).alias("_b"))
-    return best.select(key, *[F.col(f"_b.{c}").alias(c) for c in bronze.columns if c != key]).select(*bronze.columns)
+    return newest_rows(bronze, key, ["last_updated", "ingested_at", "status", "amount"])
+
+
+def newest_rows(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """One row per key: the greatest by ``order``, nulls lowest, text by code point; then by the other columns."""
+    rest = [c for c in rows.columns if c not in order and c != key]
+    best = rows.groupBy(key).agg(F.max(F.struct(*order, *rest)).alias("_b"))
+    return best.select(key, *[F.col(f"_b.{c}").alias(c) for c in rows.columns if c != key]).select(*rows.columns)
 
 
 def entry_history(source: DataFrame, bronze: DataFrame, key: str = "entry_id", column: str = CHANGE_COLUMN) -> DataFrame:

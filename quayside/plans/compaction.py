@@ -15,7 +15,7 @@ from quayside.session import run_folder
 SMALL_FILE = 32 << 20
 
 
-def _digest(rows: DataFrame, by: str, columns: list[str]) -> DataFrame:
+def row_digest(rows: DataFrame, by: str, columns: list[str]) -> DataFrame:
     """Per partition, the row count and a sum of row hashes: equal for equal rows in any order."""
     return rows.groupBy(by).agg(F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("hashes"))
 
@@ -45,7 +45,7 @@ def compact(spark: SparkSession, path: str, schema: StructType, by: str, small:
     dealt.write.parquet(f"{root}/copy")
     copy = spark.read.schema(dealt.schema).parquet(f"{root}/copy")
 
-    was, now = _digest(old, by, schema.names), _digest(copy, by, schema.names)
+    was, now = row_digest(old, by, schema.names), row_digest(copy, by, schema.names)
     if was.exceptAll(now).union(now.exceptAll(was)).first() is not None:
         raise RuntimeError(f"the rewritten rows of {path} differ from the table's; nothing was replaced")
     (copy.repartition(by, "_file").drop("_file").write.mode("overwrite")
