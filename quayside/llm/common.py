@@ -8,29 +8,19 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from quayside.session import run_folder
 
 #: A word: a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Text that goes to a Python process at a time.
+BATCH_BYTES = 4 << 20
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back.
+def short_batches(df: DataFrame) -> None:
+    """Send texts to Python processes ``BATCH_BYTES`` at a time, as each task holds a batch several times over.
 
-    The written table cuts the lineage, so an executor lost later does not
-    repeat the work, and its size is known to the optimizer.
+    All operators that send whole texts set the same limit for the session, so it does not matter which ran before.
     """
-    path = f"{run_folder(df.sparkSession, name)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def rows_at_a_time(df: DataFrame, rows: int) -> None:
-    """Set how many rows go to a Python process at a time, for this session's queries from now on.
-
-    Whole texts may be long, and each task holds a batch several times over.
-    """
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def columns_besides(df: DataFrame, names: Sequence[str]) -> list[str]:

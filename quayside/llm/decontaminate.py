@@ -27,7 +27,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.common import columns_besides, stored
+from quayside.llm.common import columns_besides, short_batches
+from quayside.session import stored
 from quayside.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -110,6 +111,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = WI
     windows: first word, word after the last, and so on. ``items`` are the ids,
     as sorted text, of the items with windows in the document.
     """
+    short_batches(docs)
     texts = benchmark.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"), F.col("item_id").cast("string").alias("id"))
     texts = texts.groupBy("text").agg(F.collect_set("id").alias("ids"))
     parts = math.ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 0) / part_bytes) or 1

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.common import columns_besides
+from quayside.llm.common import columns_besides, short_batches
 from quayside.sources.tables import read_table
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
@@ -103,6 +103,7 @@ def with_infill(docs: DataFrame, percent: int = 50, spm_percent: int = 80, seed:
         n, form, prefix, middle = zip(*found) if found else ((),) * 4
         return pd.DataFrame({"n_units": n, "form": form, "prefix_chars": pd.array(prefix, "Int64"), "middle_chars": pd.array(middle, "Int64")})
 
+    short_batches(docs)
     text = F.coalesce("text", F.lit(""))
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
     found = docs.select(F.struct(*columns_besides(docs, ADDED)).alias("row"), text.alias("text"), cut(text.cast("binary"), key).alias("cut"))

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.common import WORD, stored
+from quayside.llm.common import WORD
+from quayside.session import stored
 from quayside.sources.tables import read_table
 
 BLOCK_WORDS = 128

@@ -19,6 +19,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -28,12 +29,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 
-from quayside.llm.common import rows_at_a_time
+from quayside.llm.common import short_batches
 from quayside.sources.tables import read_table
 
 SPACE = "▁"
-#: Words whose ids a Python process remembers, at most.
-REMEMBERED = 1 << 17
+BYTE_PAIR = 2
+#: Stands for a character outside the vocabulary, or for what is before the text.
+OTHER = -1
+#: Words whose ids a Python process remembers, at most: those of the last while, in two halves.
+REMEMBERED = 1 << 18
 #: Documents encoded at a time: their ids are held until they are sent on.
 ROWS = 128
 
@@ -48,21 +52,25 @@ class PieceEncoder:
         self.bytes = {int(self.model.id_to_piece(i)[3:5], 16): i for i in ids if self.model.is_byte(i)}
         self.pieces = {self.model.id_to_piece(i): i for i in ids if i not in special and not self.model.is_byte(i)}
         self.scores = {p: self.model.get_score(i) for p, i in self.pieces.items()}
+        self.piece_texts = {i: p for p, i in self.pieces.items()}
+        self.sizes = {i: len(p) for p, i in self.pieces.items()}
+        self.letters = {p for p in self.pieces if len(p) == 1}
         self.unknown_id = self.model.unk_id()
         self.unknown = min(self.scores.values()) - 10.0
-        self.merges = all(s == int(s) for s in self.scores.values()) and len(set(self.scores.values())) > 1
+        self.merges = model_type(model) == BYTE_PAIR
         # No piece goes from a letter to a space: what begins with a space is encoded on its own.
         apart = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.pieces)
         # Nor does a piece reach over a line break that no piece has.
         stop = "" if any("\n" in p for p in self.pieces) else "\n"
         self.parts = re.compile(f"{SPACE}*[^{SPACE}{stop}]+|{SPACE}+|\n" if apart else r"(?s:.+)")
         self.automaton = ahocorasick.Automaton()
-        for piece in self.pieces:
-            self.automaton.add_word(piece, (piece, len(piece)))
+        for piece, i in self.pieces.items():
+            self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
         self.fits = lru_cache(1 << 17)(self._fits)
         self.halves = lru_cache(None)(self._halves)
         self.known: dict[str, list[int]] = {}
+        self.known_before: dict[str, list[int]] = {}
         self.spelled = [self._spelled(i) for i in ids]
 
     def encode(self, text: str | None) -> list[int]:
@@ -71,11 +79,17 @@ class PieceEncoder:
         for part in self.parts.findall(self.model.normalize(text or "")):
             found = known.get(part)
             if found is None:
-                found = self._best_path(part)
-                if len(known) < REMEMBERED and len(part) < 64:
+                found = self.known_before.get(part) or self._best_path(part)
+                if len(part) < 64:
                     known[part] = found
+                    if len(known) > REMEMBERED // 2:
+                        self.known_before, self.known = known, {}
+                        known = self.known
             out += found
-        return out
+        if self.bytes or self.unknown_id not in out:
+            return out
+        # Neighbouring characters outside the vocabulary share one id.
+        return [i for i, before in zip(out, [-1, *out]) if i != self.unknown_id or before != i]
 
     def decode(self, ids: list[int]) -> str:
         spelled = self.spelled
@@ -83,51 +97,60 @@ class PieceEncoder:
         return text[1:] if text.startswith(" ") else text
 
     def _best_path(self, text: str) -> list[int]:
-        """Ids of the best path through ``text``: one pass, keeping for each position its best last piece."""
-        best: list[tuple[float, str] | None] = [None] * (len(text) + 1)
-        best[0] = (0.0, "")
-        fits, scores = self.fits if self.merges else None, self.scores
-        strange = [i + 1 for i, c in enumerate(text) if c not in scores][::-1]  # no piece is just this character
-        for last, (piece, size) in self.automaton.iter(text):
-            end = last + 1
-            found = best[end]
-            if fits and found:
-                continue  # no other piece can fit
-            while strange and strange[-1] < end:
-                self._step(best, strange.pop())
-            before = best[end - size]
-            if before is None:
-                continue
-            if fits:
-                if fits(before[1], piece):
-                    best[end] = (0.0, piece)
-            elif found is None or before[0] + scores[piece] > found[0]:
-                best[end] = (before[0] + scores[piece], piece)
-        while strange:
-            self._step(best, strange.pop())
-        ids, at = [], len(text)
-        while at:
-            piece = best[at][1]
-            if piece:
-                ids.append(self.pieces[piece])
-                at -= len(piece)
+        """Ids of the best path through ``text``: one pass, keeping for each position its best last piece.
+
+        ``last`` has for each character the id of the piece that ends with it, ``OTHER``
+        for a character outside the vocabulary, or None where no way leads. One more
+        place at the end, which index -1 also reaches, stands for the text's start.
+        """
+        last: list[int | None] = [None] * len(text)
+        last.append(OTHER)
+        strange = [] if self.letters.issuperset(text) else [i for i, c in enumerate(text) if c not in self.letters][::-1]
+        (self._merge if self.merges else self._score)(text, last, strange)
+        ids, at, sizes = [], len(text) - 1, self.sizes
+        while at >= 0:
+            piece = last[at]
+            if piece != OTHER:
+                ids.append(piece)
+                at -= sizes[piece]
             else:
-                at -= 1
                 spelled = [self.bytes.get(b, self.unknown_id) for b in text[at].encode("utf-8", "replace")]
                 ids += spelled[::-1] if self.bytes else [self.unknown_id]
+                at -= 1
         return ids[::-1]
 
-    def _step(self, best: list[tuple[float, str] | None], end: int) -> None:
-        """Reach ``end`` by a character outside the vocabulary, if no piece leads there."""
-        if best[end] is None and best[end - 1] is not None:
-            best[end] = (best[end - 1][0] + self.unknown, "")
+    def _merge(self, text: str, last: list[int | None], strange: list[int]) -> None:
+        """Find the last piece at each position that merging can reach: the one that fits what is before it."""
+        fits = self.fits
+        for at, (piece, size) in self.automaton.iter(text):
+            if last[at] is None:  # else no other piece can fit
+                while strange and strange[-1] < at:
+                    last[strange.pop()] = OTHER
+                before = last[at - size]
+                if before is not None and fits(before, piece):
+                    last[at] = piece
+        for at in strange:
+            last[at] = OTHER
+
+    def _score(self, text: str, last: list[int | None], strange: list[int]) -> None:
+        """Find the last piece of the way with the highest sum of scores to each position."""
+        best, scores = [0.0] * len(last), self.scores
+        spelled = self.piece_texts
+        # A character that is no piece may also be stepped over on its own.
+        steps = sorted([(at, 1, OTHER) for at in strange] + [(at, size, piece) for at, (piece, size) in self.automaton.iter(text)], key=itemgetter(0))
+        for at, size, piece in steps:
+            if last[at - size] is not None:
+                score = best[at - size] + (self.unknown if piece == OTHER else scores[spelled[piece]])
+                if last[at] is None or score > best[at]:
+                    last[at], best[at] = piece, score
 
-    def _fits(self, left: str, right: str) -> bool:
+    def _fits(self, before: int, piece: int) -> bool:
         """Whether merging the letters of both pieces ends with just these two.
 
         Undoes the pieces' merges from the last one back. Parts that meet at the
         border before a merge would have been joined if their own merge came first.
         """
+        left, right = self.piece_texts.get(before, ""), self.piece_texts[piece]
         if not self.halves(right):
             return False
         if not left:
@@ -171,6 +194,34 @@ class PieceEncoder:
         return " ⁇ ".encode() if self.model.is_unknown(i) else self.model.id_to_piece(i).replace(SPACE, " ").encode()
 
 
+def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """Numbers and values of a protocol buffer's fields."""
+    at = 0
+
+    def number() -> int:
+        nonlocal at
+        found, shift = 0, 0
+        while True:
+            byte, at = message[at], at + 1
+            found |= (byte & 0x7F) << shift
+            shift += 7
+            if byte < 0x80:
+                return found
+
+    while at < len(message):
+        tag = number()
+        value = number() if tag & 7 in (0, 2) else {1: 8, 5: 4}[tag & 7]
+        if tag & 7:  # the value's size
+            value, at = message[at : at + value], at + value
+        yield tag >> 3, value
+
+
+def model_type(model: bytes) -> int:
+    """1 for a unigram model, 2 for a byte-pair one, as the model file says."""
+    training = dict(_fields(model)).get(2, b"")
+    return dict(_fields(training)).get(3, 1)
+
+
 @lru_cache(2)
 def encoder(model: bytes) -> PieceEncoder:
     """The model's encoder, built once in each Python process."""
@@ -189,7 +240,7 @@ def encode_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     with open(model_file or default_model(), "rb") as file:
         model = file.read()
 
-    rows_at_a_time(docs, 4 * ROWS)
+    short_batches(docs)
     own = [c for c in docs.columns if c not in ("ids", "restored")]
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

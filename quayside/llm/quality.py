@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.common import rows_at_a_time
+from quayside.llm.common import columns_besides, short_batches
 from quayside.sources.tables import read_table
 
 #: Places that words are hashed to.
@@ -121,7 +121,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) ->
     Of more than ``fit_rows`` those with the smallest hashes of their ids are
     taken, so the fitted rows, which the driver holds, are bounded.
     """
-    rows_at_a_time(docs, 1000)
+    short_batches(docs)
     known = labels.filter(~held_out() & F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
 
@@ -137,20 +137,22 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) ->
     return fit(rows, np.array([r["quality"] for r in found], dtype=np.float32))
 
 
-def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
-    """``docs`` with ``quality_score``, from 0 to 1."""
+def score_quality(docs: DataFrame, model: FactorisationMachine, column: str = "quality_score") -> DataFrame:
+    """``docs`` with their score, from 0 to 1, in ``column``."""
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([float(model.score(*text_features(t))) for t in texts], dtype="float64")
 
-    return docs.withColumn("quality_score", score("text"))
+    return docs.withColumn(column, score("text"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
-    """``docs`` without those that the model, fitted to ``labels``, rejects."""
-    scored = score_quality(docs, fit_quality(docs, labels))
-    return scored.filter(F.col("quality_score") >= keep_from).select(*docs.columns)
+    """``docs`` without those that the model, fitted to ``labels``, rejects; a column ``quality_score`` of theirs stays."""
+    score = "quality_score"
+    while score in (c.lower() for c in docs.columns):
+        score += "_"
+    return score_quality(docs, fit_quality(docs, labels), score).filter(F.col(score) >= keep_from).select(*columns_besides(docs, []))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

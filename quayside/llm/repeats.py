@@ -23,10 +23,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.common import group_starts, whole_groups
+from quayside.llm.common import columns_besides, group_starts, short_batches, whole_groups
 from quayside.sources.tables import read_table
 
 #: Bytes of a string that counts as repeated.
@@ -34,7 +34,7 @@ REPEAT_BYTES = 200
 #: Bytes of an anchor.
 ANCHOR_BYTES = 64
 #: Text that a task looks at in one piece.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 #: Text in a shard that is sorted on its own, and text that is merged at once: small enough for a processor's cache.
 SHARD_BYTES, MERGE_BYTES = 1 << 15, 1 << 16
 
@@ -242,9 +242,22 @@ def with_repeats_removed(docs: DataFrame, length: int = REPEAT_BYTES, anchor: in
     """``docs`` with ``kept``, the text's bytes without those that repeated strings cover, and ``spans``, the runs removed.
 
     A string of ``length`` bytes is repeated if it also begins anywhere else,
-    in the same text or another; all its occurrences go.
+    in the same text or another; all its occurrences go. Columns that had these names are replaced.
     """
-    keyed = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("key", F.xxhash64("doc_id", "text"))
+    own = [c for c in docs.columns if c.lower() not in ("kept", "spans")]
+    return _cut(docs, length, anchor).select(*_columns(own, {"text": F.col("text")}), "kept", "spans")
+
+
+def _columns(names: list[str], new: dict[str, Column]) -> list[Column]:
+    """Columns of ``row`` by name, but for the ``new`` ones."""
+    return [(new[c.lower()] if c.lower() in new else F.col("row")[c]).alias(c) for c in names]
+
+
+def _cut(docs: DataFrame, length: int, anchor: int = ANCHOR_BYTES) -> DataFrame:
+    """``row``, a document's other columns, with ``text``, ``kept`` and ``spans``."""
+    short_batches(docs)
+    text = F.coalesce("text", F.lit(""))
+    keyed = docs.select(F.struct(*columns_besides(docs, ["text"])).alias("row"), text.alias("text"), F.xxhash64("doc_id", text).alias("key"))
     texts = keyed.select("key", "text").repartition("key")
     found = compared_stretches(anchored(keyed, length, anchor))
     part = F.substring(F.col("text").cast("binary"), (F.col("first") + 1).cast("int"), (F.col("stop") - F.col("first")).cast("int"))
@@ -269,9 +282,8 @@ def with_repeats_removed(docs: DataFrame, length: int = REPEAT_BYTES, anchor: in
     def cut(texts: pd.Series, covered: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([without(t.encode("utf-8", "replace"), c) for t, c in zip(texts, covered)], columns=["kept", "spans"])
 
-    own = [c for c in docs.columns if c not in ("kept", "spans", "key")]
     joined = keyed.repartition("key").join(spans, "key", "left").withColumn("result", cut("text", "covered"))
-    return joined.select(*own, "result.kept", "result.spans")
+    return joined.select("row", "text", "result.kept", "result.spans")
 
 
 def without(data: bytes, covered) -> tuple[bytes, list[dict]]:
@@ -296,12 +308,10 @@ def without_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     def readable(kept: pd.Series) -> pd.Series:
         return pd.Series([k.decode("utf-8", "ignore") for k in kept])
 
-    out = with_repeats_removed(docs, length)
+    out = _cut(docs, length)
     out = out.withColumn("text", F.when(F.size("spans") > 0, readable("kept")).otherwise(F.col("text")))
     out = out.filter((F.size("spans") == 0) | F.col("text").rlike(r"\S"))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast("long"))
-    return out.select(*docs.columns)
+    return out.select(*_columns(docs.columns, {"text": F.col("text"), "n_chars": F.length("text").cast("long")}))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.common import group_starts, rows_at_a_time, stored, whole_groups
+from quayside.llm.common import columns_besides, group_starts, short_batches, whole_groups
+from quayside.session import stored
 from quayside.llm.components import components
 from quayside.sources.tables import read_table
 
@@ -52,13 +53,13 @@ def text_fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> in
 
 
 def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fingerprint`` (the 64 bits as a signed long) for every document."""
+    """``doc_id, text_hash, fingerprint`` (the 64 bits as a signed long) for every document."""
 
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([text_fingerprint(t, shingle_words) for t in texts], dtype=np.uint64).astype(np.int64))
 
-    return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint("text").alias("fingerprint"))
 
 
 def block_masks(blocks: int, max_bits: int) -> list[int]:
@@ -116,21 +117,24 @@ def fingerprint_links(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     return keyed.repartition("choice", "bits").sortWithinPartitions("choice", "bits").mapInPandas(link, "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id, text_hash, fingerprint, group`` for every document; ``group`` is the smallest fingerprint linked to its own."""
+    short_batches(docs)
+    prints = stored(with_fingerprint(docs, shingle_words), "fingerprints")
+    classes = stored(prints.filter("doc_id is not null").select("fingerprint", F.col("fingerprint").alias("node")).distinct(), "fingerprint-classes")
+    linked = components(fingerprint_links(classes, max_bits)).select(F.col("node").alias("fingerprint"), "component")
+    return prints.join(linked, "fingerprint", "left").withColumn("group", F.coalesce("component", "fingerprint")).drop("component")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every document.
 
     Documents belong together when fingerprints at most ``max_bits`` bits apart
     lead from one to the other; the smallest ``doc_id`` names them all.
     """
-    rows_at_a_time(docs, 1000)
-    prints = stored(with_fingerprint(docs, shingle_words), "fingerprints")
-    classes = prints.filter("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    classes = stored(classes, "fingerprint-classes")
-    rows_at_a_time(docs, 10_000)
-    named = classes.join(components(fingerprint_links(classes, max_bits)), "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
-    )
-    return prints.join(named, "fingerprint", "left").select(
+    found = _grouped(docs, shingle_words, max_bits)
+    named = found.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return found.join(named, "group").select(
         "doc_id",
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
@@ -138,10 +142,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each group left, that with the smallest ``doc_id``; once, if it is repeated."""
-    found = near_duplicates(docs, shingle_words, max_bits)
-    first = found.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """``docs`` with one document of each group left, that with the smallest ``doc_id``; once, if it is repeated.
+
+    Texts that share an id are judged each on its own. Rows without an id are linked with nothing, and all stay.
+    """
+    named = _grouped(docs, shingle_words, max_bits).filter("doc_id is not null")
+    first = named.groupBy("group").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.*")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct(*columns_besides(docs, [])).alias("row"))
+    kept = rows.join(first, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
+    return kept.unionByName(rows.filter("doc_id is null")).select("row.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
