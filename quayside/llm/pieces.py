@@ -69,27 +69,30 @@ class PieceEncoder:
         self.automaton.make_automaton()
         self.fits = lru_cache(1 << 17)(self._fits)
         self.halves = lru_cache(None)(self._halves)
-        self.known: dict[str, list[int]] = {}
-        self.known_before: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+        self.known_before: dict[str, bytes] = {}
         self.spelled = [self._spelled(i) for i in ids]
 
-    def encode(self, text: str | None) -> list[int]:
-        out: list[int] = []
+    def encode(self, text: str | None) -> np.ndarray:
+        """The ids of a text. Words are remembered with theirs as bytes, which take little room and are quickly joined."""
+        out: list[bytes] = []
         known = self.known
         for part in self.parts.findall(self.model.normalize(text or "")):
             found = known.get(part)
             if found is None:
-                found = self.known_before.get(part) or self._best_path(part)
+                found = self.known_before.get(part) or np.array(self._best_path(part), dtype=np.int32).tobytes()
                 if len(part) < 64:
                     known[part] = found
                     if len(known) > REMEMBERED // 2:
                         self.known_before, self.known = known, {}
                         known = self.known
-            out += found
-        if self.bytes or self.unknown_id not in out:
-            return out
+            out.append(found)
+        ids = np.frombuffer(b"".join(out), dtype=np.int32)
+        if self.bytes:
+            return ids
         # Neighbouring characters outside the vocabulary share one id.
-        return [i for i, before in zip(out, [-1, *out]) if i != self.unknown_id or before != i]
+        strange = ids == self.unknown_id
+        return ids[~(strange & np.append(False, strange[:-1]))[: len(ids)]]
 
     def decode(self, ids: list[int]) -> str:
         spelled = self.spelled
@@ -247,7 +250,7 @@ def encode_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
         pieces = encoder(model)
         for rows in (batch.slice(i, ROWS) for batch in batches for i in range(0, batch.num_rows, ROWS)):
             texts = rows.column("text").to_pylist()
-            ids = [np.array(pieces.encode(t), dtype=np.int32) for t in texts]
+            ids = [pieces.encode(t) for t in texts]
             restored = [pieces.decode(i.tolist()) == (t or "") for i, t in zip(ids, texts)]
             columns = [*rows.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(restored)]
             yield pa.RecordBatch.from_arrays(columns, names=[*own, "ids", "restored"])

@@ -253,8 +253,8 @@ def _columns(names: list[str], new: dict[str, Column]) -> list[Column]:
     return [(new[c.lower()] if c.lower() in new else F.col("row")[c]).alias(c) for c in names]
 
 
-def _cut(docs: DataFrame, length: int, anchor: int = ANCHOR_BYTES) -> DataFrame:
-    """``row``, a document's other columns, with ``text``, ``kept`` and ``spans``."""
+def _cut(docs: DataFrame, length: int, anchor: int = ANCHOR_BYTES, readable: bool = False) -> DataFrame:
+    """``row``, a document's other columns, with ``text``, ``kept`` and ``spans``; ``kept`` is text if ``readable``, else bytes."""
     short_batches(docs)
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select(F.struct(*columns_besides(docs, ["text"])).alias("row"), text.alias("text"), F.xxhash64("doc_id", text).alias("key"))
@@ -278,10 +278,15 @@ def _cut(docs: DataFrame, length: int, anchor: int = ANCHOR_BYTES) -> DataFrame:
     spans = found.filter("known").select("key", "first", "stop").unionByName(compared)
     spans = spans.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("first", "stop"))).alias("covered"))
 
-    @F.pandas_udf("kept binary, spans array<struct<first: long, stop: long>>")
+    @F.pandas_udf(f"kept {'string' if readable else 'binary'}, spans array<struct<first: long, stop: long>>")
     def cut(texts: pd.Series, covered: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([without(t.encode("utf-8", "replace"), c) for t, c in zip(texts, covered)], columns=["kept", "spans"])
+        found = [without(t.encode("utf-8", "replace"), c) for t, c in zip(texts, covered)]
+        if readable:
+            found = [(kept.decode("utf-8", "ignore"), runs) for kept, runs in found]
+        return pd.DataFrame(found, columns=["kept", "spans"])
 
+    # Not deterministic to the optimizer, so that a filter on the result does not cut the texts once more.
+    cut = cut.asNondeterministic()
     joined = keyed.repartition("key").join(spans, "key", "left").withColumn("result", cut("text", "covered"))
     return joined.select("row", "text", "result.kept", "result.spans")
 
@@ -304,12 +309,7 @@ def without_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     Characters that a removed run cuts in two go whole. ``n_chars`` is counted anew.
     """
 
-    @F.pandas_udf("string")
-    def readable(kept: pd.Series) -> pd.Series:
-        return pd.Series([k.decode("utf-8", "ignore") for k in kept])
-
-    out = _cut(docs, length)
-    out = out.withColumn("text", F.when(F.size("spans") > 0, readable("kept")).otherwise(F.col("text")))
+    out = _cut(docs, length, readable=True).withColumn("text", F.when(F.size("spans") > 0, F.col("kept")).otherwise(F.col("text")))
     out = out.filter((F.size("spans") == 0) | F.col("text").rlike(r"\S"))
     return out.select(*_columns(docs.columns, {"text": F.col("text"), "n_chars": F.length("text").cast("long")}))
 

@@ -42,7 +42,7 @@ def test_ids_equal_the_librarys(kind, with_bytes):
     assert pieces.model_type(model) == kind
     texts = ["", "abc cab", "xyz abc", "a一丁b 丁", "x\ny\n\nz", "  ab  ", "éabc𝔘𝔘é", "aabbccabcabc bca", "ж", "x x", words(3, 300)]
     for text in texts:
-        assert own.encode(text) == library.encode(text), text
+        assert own.encode(text).tolist() == library.encode(text), text
 
 
 def test_near_duplicate_removal_keeps_what_is_not_one(spark):
