@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.names import is_log_path
-from quayside.sources.tables import Layout, read_target, save_layout, saved_layout, table_exists
+from quayside.sources.tables import Layout, hadoop_path, read_target, save_layout, saved_layout, table_exists
 from quayside.operators.storage import retention_candidates
 
+#: Where Spark's file sink keeps its log of committed files.
+STREAM_LOG = "_spark_metadata"
+
 
 class SchemaChangeError(ValueError):
     """The incoming schema cannot be appended to the target."""
@@ -123,13 +126,26 @@ def unreferenced_files(
     """Files under ``path`` the current table does not reference, older than ``retain_hours``.
 
     Report only: deleting is the table format's own command. Delta answers
-    from its log (``VACUUM ... DRY RUN``). A plain Parquet folder has no log:
-    every data file it lists is part of the table, so only the listing is read
-    (file metadata, no row data) and nothing qualifies.
+    from its log (``VACUUM ... DRY RUN``). A folder that a stream writes to has a
+    log of committed files, so those of failed batches are found. Any other Parquet
+    folder has none: every data file it lists is part of the table, so only the
+    listing is read (file metadata, no row data) and nothing qualifies.
     """
     if fmt == "delta":
         return spark.sql(f"VACUUM delta.`{path}` RETAIN {retain_hours} HOURS DRY RUN")
+    log, store = hadoop_path(spark, f"{path}/{STREAM_LOG}")
+    if store.exists(log):
+        return retention_candidates(uncommitted_files(spark, path), retain_hours, as_of or dt.datetime.now(dt.timezone.utc))
     listing = list_files(spark, path).select(
         "path", F.lit(path).alias("table_path"), "size_bytes", "modified_at", (~is_log_path("path")).alias("live")
     )
     return retention_candidates(listing, retain_hours, as_of or dt.datetime.now(dt.timezone.utc))
+
+
+def uncommitted_files(spark: SparkSession, path: str) -> DataFrame:
+    """Data files in a stream's output folder that its log does not list, as a listing of files that are not live."""
+    name = F.element_at(F.split("path", "/"), -1)
+    # Given the folder, Spark lists the files in the log; given a pattern, all that are there.
+    committed = list_files(spark, path).select(name.alias("name"))
+    found = list_files(spark, f"{path}/part-*").withColumn("name", name).join(committed, "name", "left_anti")
+    return found.select("path", F.lit(path).alias("table_path"), "size_bytes", "modified_at", F.lit(False).alias("live"))

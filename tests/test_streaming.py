@@ -1,9 +1,12 @@
 """Streaming jobs: bronze streams equal the batch decoders; offsets and retries match reference SQL."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from quayside.operators import messages as M
 from quayside.plans.spec import stream_spec_from_dict
+from quayside.sinks.bronze import unreferenced_files
 from quayside.sources.messages import KAFKA_SCHEMA
 from quayside.sources.tables import Layout, hadoop_path, read_target, save_layout
 from quayside.streaming import bronze as B
@@ -84,3 +87,19 @@ def test_batch_cut_off_between_two_tables_is_finished_once(spark, tmp_path, monk
     B.append_once({good: rows.where("id = 1"), bad: rows.where("id = 2")}, staging, 8)
     assert sorted(r.id for r in read_target(spark, good).collect()) == sorted([*range(70), 1])
     assert sorted(r.id for r in read_target(spark, bad).collect()) == sorted([*range(70, 100), 2])
+
+
+def test_files_of_a_failed_batch_are_retention_candidates(spark, tmp_path):
+    spec = stream_spec_from_dict({
+        "source": {"folder": f"{tmp_path}/in", "topic": "t"}, "schema": "n bigint",
+        "output_path": f"{tmp_path}/out", "checkpoint": f"{tmp_path}/checkpoint",
+    })
+    _records(spark, [(0, 1), (1, 2)]).write.parquet(f"{tmp_path}/in")
+    B.run_to_completion(B.start_stream(spark, spec, available_now=True))
+    live = sorted((tmp_path / "out").glob("part-*.parquet"))
+    stray = live[0].with_name("part-00000-left-by-a-failed-batch.parquet")
+    stray.write_bytes(live[0].read_bytes())
+    soon = dt.datetime.now(dt.timezone.utc) + dt.timedelta(hours=2)
+    found = unreferenced_files(spark, spec.output_path, 1, soon).collect()
+    assert live and [r.path.rsplit("/", 1)[1] for r in found] == [stray.name]
+    assert unreferenced_files(spark, spec.output_path, 3, soon).count() == 0
