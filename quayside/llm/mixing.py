@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from quayside.llm.common import WORD
 from quayside.session import stored
@@ -108,6 +109,11 @@ def output_slots(targets: DataFrame, block_words: int, shard_slots: int, most: f
     )
 
 
+def row_hash(docs: DataFrame) -> Column:
+    """A hash of a row's columns, equal for repeated rows; maps have none of their own, so their entries are hashed."""
+    return F.xxhash64(*[F.map_entries(f"`{f.name}`") if isinstance(f.dataType, MapType) else F.col(f"`{f.name}`") for f in docs.schema])
+
+
 def mix(
     docs: DataFrame,
     weights: tuple[float, ...] = (5.0, 2.0, 1.0),
@@ -126,7 +132,7 @@ def mix(
             "doc_id",
             "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            F.xxhash64("text").alias("tie"),
+            row_hash(docs).alias("tie"),
             F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).alias("slice"),
         ),
         "mix-sizes",
@@ -182,17 +188,18 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     A document taken whole keeps its text as it is. Of others the taken words
     stay, each with the white space after it. Columns are those of ``docs``;
-    ``n_chars`` is counted anew.
+    ``n_chars`` is counted anew. Of repeated rows each gives what the mix takes of it.
     """
     chosen = mix(docs, **options).filter("taken > 0").select(
-        F.col("doc_id").alias("mix_id"), F.col("tie").alias("mix_tie"), F.col("size").alias("mix_size"),
+        F.struct("doc_id", "tie").alias("mix_key"), F.col("size").alias("mix_size"), F.col("ranges").alias("mix_all"),
         F.explode(F.array_distinct(F.transform("ranges", lambda r: r["pass"]))).alias("mix_pass"),
-        F.col("ranges").alias("mix_ranges"),
-    ).withColumn("mix_ranges", F.expr("filter(mix_ranges, r -> r.pass = mix_pass)")).distinct()
+    ).withColumn("mix_ranges", F.expr("filter(mix_all, r -> r.pass = mix_pass)"))
     words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), 0)
     pieces = F.flatten(F.transform("mix_ranges", lambda r: F.slice(words, (r["first"] + 1).cast("int"), r["words"].cast("int"))))
     whole = F.aggregate("mix_ranges", F.lit(0).cast("long"), lambda n, r: n + r["words"]) == F.col("mix_size")
-    out = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("mix_id")) & (F.xxhash64("text") == F.col("mix_tie")))
+    # Repeated rows are equal: one of them serves all rows of the mix that name it.
+    once = docs.withColumn("mix_of", F.struct("doc_id", row_hash(docs).alias("tie"))).repartition("mix_of").dropDuplicates(["mix_of"])
+    out = once.join(chosen, F.col("mix_of") == F.col("mix_key"))
     out = out.withColumn("text", F.when(whole, F.col("text")).otherwise(F.array_join(pieces, "")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast("long"))

@@ -14,6 +14,8 @@ found are ranked by the original vectors in double precision.
 Nulls and odd rows: vectors that are null, zero, or hold null or non-finite
 components take no part; equal vectors share a vertex, so any number of copies
 does no harm; an empty table gives an empty result. All vectors have one length.
+Components may be of any finite size, but a vector over 2**100 times smaller
+than the largest one finds neighbours in no particular order of nearness.
 """
 
 from __future__ import annotations
@@ -214,6 +216,12 @@ def within_reach(walked: DataFrame, vertices: DataFrame, most: int) -> DataFrame
     return placed.withColumn("bar", bar).filter("top >= bar").select("query", "id")
 
 
+def common_factor(vertices: DataFrame) -> float:
+    """The power of two that brings the largest component between 1/2 and 1, so that scores of codes can't overflow."""
+    largest = vertices.agg(F.max(F.array_max(F.transform("embedding", F.abs)))).first()[0]
+    return 2.0 ** min(1023, -int(np.frexp(largest or 1.0)[1]))
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, most: int = 20, breadth: int = BREADTH) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``most`` vectors with the largest inner products found for each query.
 
@@ -230,11 +238,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = 20, breadth: int
     place = F.row_number().over(Window.partitionBy("id").orderBy("vec_id"))
     owners = stored(usable.join(first, "embedding").select("vec_id", "id"), "copies")
     copies = owners.withColumn("place", place).filter(F.col("place") <= most + 1).drop("place")
-    codes = stored(first.select("id", F.pandas_udf(packed, "binary")("embedding").alias("code")), "codes")
+    scaled = first.withColumn("embedding", F.transform("embedding", lambda x: x * F.lit(common_factor(first))))
+    codes = stored(scaled.select("id", F.pandas_udf(packed, "binary")("embedding").alias("code")), "codes")
     asked = owners.join(queries.select("vec_id").distinct(), "vec_id", "left_semi").withColumnRenamed("vec_id", "query_id")
     walked = graph_search(codes, neighbour_graph(codes), asked.select("id").distinct(), breadth)
     # A query's own vertex is in view too, before all others.
-    close = within_reach(walked, first, 2 * most + 2)
+    close = within_reach(walked, scaled, 2 * most + 2)
     product = F.aggregate(F.zip_with("mine", "embedding", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
     exact = close.join(first.select(F.col("id").alias("query"), F.col("embedding").alias("mine")), "query").join(first, "id")
     exact = _best(exact.select("query", "id", product.alias("score")), "query", "id", 2 * most + 1).select("query", "id", "score")

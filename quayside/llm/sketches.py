@@ -1,15 +1,18 @@
 """Document fingerprints: threshold-scaled sketches of word shingles.
 
 A sketch keeps every shingle hash below a fixed fraction of the hash range, so
-it grows with its text and sketches of unequal texts stay comparable: the
-sketch of a union is the union of the sketches. The fraction is large enough for
-a passage of fifty words to be found in a text of any length. So that short
-texts are not left with next to nothing, the smallest ``LEAST`` hashes stay too;
-a sketch is then complete up to its own threshold, and two are compared up to
-the lower one.
+it grows with its text and sketches of unequal texts stay comparable. The
+fraction is large enough for a passage of fifty words to be found in a text of
+any length. So that short texts are not left with next to nothing, theirs is
+raised until ``LEAST`` hashes lie below it. Each sketch carries its threshold,
+and below that it is complete. Two are therefore compared, or merged, below the
+lower of their thresholds: the merged sketch is that of both texts' shingles.
 
 Nulls and odd rows: a null text counts as empty; a text of fewer than five
-words is one shingle; an empty text has one shingle, the empty one.
+words is one shingle; an empty text has one shingle, the empty one. Every row
+is a document of its own, also without a ``doc_id`` (such rows come first) or
+with one that others share (these follow each other in an order fixed by their
+texts).
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ HASH_BITS = 52
 
 
 def sketch(text: Column, words: int = SHINGLE_WORDS, scale: int = SCALE, least: int = LEAST) -> Column:
-    """The sorted distinct shingle hashes that the sketch of ``text`` keeps."""
+    """The sketch of ``text``: ``below``, its threshold, and ``hashes``, the sorted distinct shingle hashes below that."""
     hashes = F.transform(F.regexp_extract_all(text, F.lit(WORD), 0), lambda w: F.xxhash64(w))
 
     def shingles(h: Column) -> Column:
@@ -43,12 +46,16 @@ def sketch(text: Column, words: int = SHINGLE_WORDS, scale: int = SCALE, least:
         return F.when(F.size(h) >= words, long_enough).otherwise(short)
 
     def kept(s: Column) -> Column:
-        below = F.filter(s, lambda x: x < (1 << HASH_BITS) // scale)
-        return F.when(F.size(F.array_distinct(below)) >= least, F.array_sort(F.array_distinct(below))).otherwise(
-            F.slice(F.array_sort(F.array_distinct(s)), 1, least)
-        )
+        fixed = F.lit((1 << HASH_BITS) // scale)
+        # A text with fewer than `least` shingles is kept whole.
+        raised = F.coalesce(F.get(s, F.lit(least - 1)) + 1, F.lit(1 << HASH_BITS))
+        return _let(F.greatest(fixed, raised), lambda below: _sketch(below, s))
+
+    return _let(_let(hashes, lambda h: F.sort_array(F.array_distinct(shingles(h)))), kept)
+
 
-    return _let(_let(hashes, shingles), kept)
+def _sketch(below: Column, hashes: Column) -> Column:
+    return F.struct(below.alias("below"), F.filter(hashes, lambda x: x < below).alias("hashes"))
 
 
 def _let(value: Column, body) -> Column:
@@ -56,22 +63,20 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def compared(a: Column, b: Column, scale: int = SCALE, least: int = LEAST) -> Column:
+def merged(a: Column, b: Column) -> Column:
+    """The sketch of two sketches' texts taken together."""
+    return _sketch(F.least(a["below"], b["below"]), F.sort_array(F.array_union(a["hashes"], b["hashes"])))
+
+
+def compared(a: Column, b: Column) -> Column:
     """Likeness of two sketches: ``resemblance``, and ``containment`` of the smaller in the larger.
 
     Only hashes below both thresholds count; there, both sketches are complete.
     Where a text of a few words has none there, its containment is unknown: null.
     """
-    fixed = F.lit((1 << HASH_BITS) // scale)
-    full = F.lit(1 << HASH_BITS)
 
-    def reach(s: Column) -> Column:
-        # A sketch with fewer than `least` hashes holds all that its text has.
-        top = F.element_at(s, -1)
-        return F.when(F.size(s) < least, full).otherwise(F.greatest(fixed, top + 1))
-
-    def likeness(limit: Column) -> Column:
-        x, y = F.filter(a, lambda v: v < limit), F.filter(b, lambda v: v < limit)
+    def likeness(below: Column) -> Column:
+        x, y = _sketch(below, a["hashes"])["hashes"], _sketch(below, b["hashes"])["hashes"]
         both = F.size(F.array_intersect(x, y))
         either = F.size(x) + F.size(y) - both
         return F.struct(
@@ -79,30 +84,31 @@ def compared(a: Column, b: Column, scale: int = SCALE, least: int = LEAST) -> Co
             F.when(F.least(F.size(x), F.size(y)) > 0, both / F.least(F.size(x), F.size(y))).alias("containment"),
         )
 
-    return _let(F.least(reach(a), reach(b)), likeness)
+    return _let(F.least(a["below"], b["below"]), likeness)
 
 
 def as_text(s: Column) -> Column:
-    """A sketch as one string of 13 hexadecimal digits per hash."""
-    return F.array_join(F.transform(s, lambda h: F.lpad(F.lower(F.hex(h)), 13, "0")), "")
+    """A sketch as one string: 14 hexadecimal digits for its threshold, then 13 for each hash."""
+    hashes = F.array_join(F.transform(s["hashes"], lambda h: F.lpad(F.lower(F.hex(h)), 13, "0")), "")
+    return F.concat(F.lpad(F.lower(F.hex(s["below"])), 14, "0"), hashes)
 
 
-def following(ids: DataFrame) -> DataFrame:
-    """Each ``doc_id`` with ``previous_id``, the one before it; before the first comes the last.
+def following(keys: DataFrame) -> DataFrame:
+    """Each ``key`` with ``previous``, the one before it; before the first comes the last.
 
-    Ids are dealt to sorted ranges, and only the ranges' ends, a row for each
-    range, are compared across ranges.
+    Keys are dealt to sorted ranges, and only the ranges' ends, a row for each
+    range, are compared across ranges. A key that occurs n times gives n rows.
     """
-    ranges = stored(ids.repartitionByRange("doc_id").withColumn("range", F.spark_partition_id()), "id-ranges")
-    ends = ranges.groupBy("range").agg(F.max("doc_id").alias("end"))
+    ranges = stored(keys.repartitionByRange("key").withColumn("range", F.spark_partition_id()), "key-ranges")
+    ends = ranges.groupBy("range").agg(F.max("key").alias("end"))
     in_order = Window.orderBy("range")
     last = F.max("end").over(Window.partitionBy())
     ends = ends.select("range", F.coalesce(F.lag("end").over(in_order), last).alias("before"))
-    inside = Window.partitionBy("range").orderBy("doc_id")
+    inside = Window.partitionBy("range").orderBy("key")
     return (
-        ranges.withColumn("previous_id", F.lag("doc_id").over(inside))
+        ranges.withColumn("previous", F.lag("key").over(inside))
         .join(ends, "range")
-        .select("doc_id", F.coalesce("previous_id", "before").alias("previous_id"))
+        .select("key", F.coalesce("previous", "before").alias("previous"))
     )
 
 
@@ -112,16 +118,22 @@ def document_sketches(spark: SparkSession, folder: str) -> DataFrame:
     In the edited copy the second half of the text gives way to the beginning
     of the next document, so the two likenesses show what a sketch can tell.
     """
-    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    heads = docs.join(following(docs.select("doc_id")), "doc_id").select(
-        F.col("previous_id").alias("doc_id"), F.col("text").alias("next_text")
-    )
+    return sketched(read_table(spark, folder, "documents"))
+
+
+def sketched(docs: DataFrame) -> DataFrame:
+    """``document_sketches`` of any ``docs`` with ``doc_id, text``."""
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # Rows with equal keys are equal, so their texts are needed once. Structs of nulls are equal too.
+    docs = docs.select(F.struct("doc_id", F.xxhash64("text").alias("tie")).alias("key"), "text")
+    texts = docs.repartition("key").dropDuplicates(["key"])
+    heads = texts.join(following(docs.select("key")), "key").select(F.col("previous").alias("key"), F.col("text").alias("next_text"))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.left("text", F.length("text") - half), F.left("next_text", half))
     found = (
-        docs.join(heads, "doc_id")
+        texts.join(heads, "key")
         .select(
-            "doc_id",
+            "key.doc_id",
             F.length("text").cast("long").alias("n_chars"),
             F.sha2(edited.cast("binary"), 256).alias("edited_sha256"),
             sketch(F.col("text")).alias("own"),

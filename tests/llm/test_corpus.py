@@ -113,6 +113,16 @@ def test_mix_keeps_repeated_rows_without_words(spark):
     assert Counter(r["doc_id"] for r in mixing.mix(docs).collect()) == {1: 3, 2: 2, 3: 2}
 
 
+def test_mix_takes_repeated_and_unnumbered_rows_once_each(spark):
+    text = words(5, 100)
+    docs = spark.createDataFrame(
+        [(1, text, "en", "a", 0)] * 3 + [(None, text, "en", "a", 0)] * 2 + [(1, text, "de", "b", 0), (1, words(6, 100), "en", "b", 0)], DOCS
+    )
+    taken = sum(r["taken"] for r in mixing.mix(docs, block_words=16).collect())
+    mixed = mixing.mixed_documents(docs, block_words=16).collect()
+    assert taken > 700 and sum(len(r["text"].split()) for r in mixed) == taken
+
+
 def test_index_permutation(spark):
     from pyspark.sql import functions as F
 
@@ -145,12 +155,68 @@ def test_short_texts_are_found_in_long_ones(spark):
     assert [r[0] for r in got] == [1.0] * len(parts) + [0.0] * 7
 
 
+def test_merged_sketches_keep_containment(spark):
+    from pyspark.sql import functions as F
+
+    long, third = words(1, 204), words(2, 3000)
+    short = " ".join(long.split()[70:120])
+    frame = spark.createDataFrame([(short, long, third)], "a string, b string, c string")
+    a, b, c = (sketches.sketch(F.col(x)) for x in "abc")
+    got = frame.select(
+        sketches.compared(a, b)["containment"],
+        sketches.compared(a, sketches.merged(b, c))["containment"],
+        sketches.compared(sketches.merged(c, a), sketches.merged(b, c))["containment"],
+        sketches.merged(sketches.merged(a, b), c) == sketches.merged(a, sketches.merged(c, b)),
+    ).first()
+    assert tuple(got) == (1.0, 1.0, 1.0, True)
+
+
+def test_sketched_documents_against_whole_shingle_sets(spark):
+    """One row for each row, and likenesses close to those of the shingle sets themselves."""
+    texts = [(1, words(1, 900)), (2, words(1, 900) + " " + words(3, 300)), (3, words(4, 30)), (3, words(4, 30)), (3, words(5, 30)), (None, words(6, 20)), (None, None), (9, "")]
+
+    def shingles(text):
+        w = text.split()
+        return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))}
+
+    got = sketches.sketched(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert Counter(r["doc_id"] for r in got) == Counter(d for d, _ in texts)
+    first = next(r for r in got if r["doc_id"] == 1)
+    text, after = texts[0][1], texts[1][1]
+    half = len(text) // 2
+    edited = text[: len(text) - half] + after[:half]
+    assert first["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+    for column, other in (("near_edited", edited), ("near_next", after)):
+        mine, others = shingles(text), shingles(other)
+        assert first[column] == pytest.approx(len(mine & others) / len(mine | others), abs=0.1)
+    threes = [r for r in got if r["doc_id"] == 3]
+    assert len({r["fingerprint"] for r in threes}) == 2 and sum(r["near_next"] == 1 for r in threes) == 1
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert sketches.sketched(none).count() == 0
+
+
 def test_following_documents_wrap_around(spark):
     ids = [5, 1, 9, 200, 77]
-    found = {r["doc_id"]: r["previous_id"] for r in sketches.following(spark.createDataFrame([(i,) for i in ids], "doc_id long")).collect()}
+    found = {r["key"]: r["previous"] for r in sketches.following(spark.createDataFrame([(i,) for i in ids], "key long")).collect()}
     assert found == {1: 200, 5: 1, 9: 5, 77: 9, 200: 77}
 
 
+def test_neighbours_of_very_large_and_small_vectors(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(60, 8))
+    for factor in (1e25, 1e-200, 1.0):
+        rows = [(i, [float(x * factor) for x in v]) for i, v in enumerate(vectors)]
+        frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        got = neighbours.nearest(frame, frame.filter("vec_id % 20 = 0")).collect()
+        found = {q: [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == q] for q in (0, 20, 40)}
+        if factor == 1e-200:  # products of such numbers are all zero, so ties decide
+            assert all(len(x) == 20 for x in found.values())
+            continue
+        for q, ids in found.items():
+            scores = vectors @ vectors[q]
+            assert ids == [i for i in np.argsort(-scores) if i != q][:20]
+
+
 def test_url_rules_and_models(spark):
     urls = [None, "no url", "http://A.com/", "http://com", "https://www.example.com/en/1", "http://x.example.com/en/", "http://b.net/es/?q", "http://b.net/es"]
     many = [f"http://h{i}.example.com/de/{i}" for i in range(60)] + [f"http://h{i}.other.net/es/{i}" for i in range(60)]
