@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
+from quayside.sources.footers import newest_in_footers
 from quayside.sources.tables import read_table, read_target
 
 INITIAL_MARK = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)
@@ -33,10 +34,14 @@ class Mark:
 
 def high_water_mark(
     target: DataFrame | None, column: str = CHANGE_COLUMN, initial: dt.datetime = INITIAL_MARK,
-    at_least: dt.datetime | None = None,
+    at_least: dt.datetime | None = None, footers: bool = False,
 ) -> Mark:
     """Largest non-null change value of the target, else the initial value (one scalar aggregate).
 
+    With ``footers``, for targets that are plain Parquet tables, the value comes
+    from the files' footers. Where some don't tell, only rows above what the
+    others say are read.
+
     ``at_least`` is a value the mark is known to reach (the previous run's
     mark). Only rows at or above it are aggregated, so file statistics skip
     the rest of the table; if none qualify, the whole table is read.
@@ -45,6 +50,15 @@ def high_water_mark(
         return Mark(initial, "initial")
     value = None
     newest = newest_micros(column, local=_is_local(target, column))
+    if footers:
+        value, complete = newest_in_footers(target, column)
+        if value is not None:
+            if not complete:
+                above = target.where(F.col(column) > _ts(utc_time(value), target, column)).agg(newest).first()[0]
+                value = value if above is None else above
+            return Mark(utc_time(value), "target")
+        if complete:
+            return Mark(initial, "initial")
     if at_least is not None:
         value = target.where(F.col(column) >= _ts(at_least, target, column)).agg(newest).first()[0]
     if value is None:

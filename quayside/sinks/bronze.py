@@ -10,6 +10,8 @@ write, and the check happens before any file is written.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +68,8 @@ def write_table(
     A partitioned write first rebalances on the partition columns, so each
     partition value is written by few tasks (few, larger files); adaptive
     execution splits a hot partition value over several tasks instead of one.
-    A Parquet table's layout is noted beside its files.
+    A Parquet table's layout is noted beside its files, whose footers tell the
+    range of each timestamp column.
     """
     layout = _layout_to_write(df, path, mode, partition_by) if fmt == "parquet" else None
     if layout and mode == "append":
@@ -84,11 +87,24 @@ def write_table(
         writer = writer.option("mergeSchema", "true")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.save(path)
+    with _timestamp_ranges(df.sparkSession):
+        writer.save(path)
     if layout and mode != "append":
         save_layout(df.sparkSession, path, layout)
 
 
+@contextmanager
+def _timestamp_ranges(spark: SparkSession) -> Iterator[None]:
+    """Write timestamps as microseconds meanwhile: the older 96-bit type has no statistics."""
+    name = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _layout_to_write(df: DataFrame, path: str, mode: str, partition_by: tuple[str, ...]) -> Layout | None:
     """The table's layout after the write; none where a table without a note, or one that the write leaves alone, exists."""
     if mode == "overwrite" or not table_exists(df.sparkSession, path):
