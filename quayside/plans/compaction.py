@@ -26,13 +26,18 @@ def compact(spark: SparkSession, path: str, schema: StructType, by: str, small:
     Rows are dealt to files of about twice ``small``. The new files are written
     elsewhere and compared with the table before they replace the old ones,
     partition by partition; until the last is replaced, the copy stays where the
-    session's runs keep their files.
+    session's runs keep their files. A partition whose files changed in the
+    meantime, as a load added to it, is left as it is.
     """
     def table() -> DataFrame:
         return spark.read.schema(schema).parquet(path)
 
+    def files() -> DataFrame:
+        return table().select(by, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")).distinct()
+
     root = run_folder(spark, "compaction")
-    found = table().select(by, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")).distinct()
+    files().write.parquet(f"{root}/files")
+    found = spark.read.parquet(f"{root}/files")
     found.groupBy(by).agg(
         F.count(F.lit(1)).alias("files"), F.count(F.when(F.col("size") < small, 1)).alias("small"), F.sum("size").alias("bytes"),
     ).write.parquet(f"{root}/before")
@@ -48,7 +53,11 @@ def compact(spark: SparkSession, path: str, schema: StructType, by: str, small:
     was, now = row_digest(old, by, schema.names), row_digest(copy, by, schema.names)
     if was.exceptAll(now).union(now.exceptAll(was)).first() is not None:
         raise RuntimeError(f"the rewritten rows of {path} differ from the table's; nothing was replaced")
-    (copy.repartition(by, "_file").drop("_file").write.mode("overwrite")
+    listed = files()
+    changed = listed.exceptAll(found).union(found.exceptAll(listed)).select(F.col(by).alias("_by")).distinct()
+    changed.write.parquet(f"{root}/changed")
+    settled = copy.join(spark.read.schema(changed.schema).parquet(f"{root}/changed"), F.col(by).eqNullSafe(F.col("_by")), "left_anti")
+    (settled.repartition(by, "_file").drop("_file").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path))
 
     after = table().groupBy(by).agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("_metadata.file_path").alias("files_after"))

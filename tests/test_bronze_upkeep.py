@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.operators import acl, ledger
 from quayside.operators.messages import AVRO_SUBJECT, AVRO_TOPIC, decode_avro_messages, decode_json
 from quayside.operators.registry import newest_schema, registry_schemas
-from quayside.plans import jobs, loads, quarantine
+from quayside.plans import compaction, jobs, loads, quarantine
 from quayside.plans.compaction import compact
 from quayside.plans.spec import load_spec_from_dict, stream_spec_from_yaml
 from quayside.streaming import jobs as streams
@@ -106,6 +106,25 @@ def test_compaction_keeps_rows_and_settles(spark, sf_dir):
     assert sorted(spark.read.parquet(path).inputFiles()) == files
 
 
+def test_compaction_leaves_partitions_that_a_load_adds_to(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="compaction-") + "/table"
+    rows = spark.range(200).select("id", (F.col("id") % 4).alias("part"))
+    rows.repartition(3, "id").write.partitionBy("part").parquet(path)
+    late = spark.createDataFrame([(999, 2)], "id long, part long")
+    digest, loads_run = compaction.row_digest, []
+
+    def load_meanwhile(*args):
+        if not loads_run:
+            late.write.mode("append").partitionBy("part").parquet(path)
+            loads_run.append(1)
+        return digest(*args)
+
+    monkeypatch.setattr(compaction, "row_digest", load_meanwhile)
+    report = {r.part: r.files_after for r in compact(spark, path, rows.schema, "part").collect()}
+    assert {p: n == 1 for p, n in report.items()} == {0: True, 1: True, 2: False, 3: True}
+    assert rows_of_spark(spark.read.schema(rows.schema).parquet(path)) == rows_of_spark(rows.union(late))
+
+
 def test_one_failing_table_does_not_stop_the_others(spark, sf_dir):
     root = tempfile.mkdtemp(prefix="tables-")
     specs = [load_spec_from_dict({
