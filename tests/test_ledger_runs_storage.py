@@ -82,17 +82,10 @@ def test_load_run_gaps_brute_force(spark, sf_dir):
     for r in runs:
         by_job.setdefault(r.job, []).append((r.started_at, r.run_id))
     got = {(r.job, r.run_id): r for r in R.load_run_gaps(spark.read.parquet(f"{sf_dir}/load_runs.parquet")).collect()}
+    want = {}
     for job, rs in by_job.items():
         rs.sort()
         gaps = [((b[0] - a[0]).total_seconds() / 3600, b[1]) for a, b in zip(rs, rs[1:])]
-        if not gaps:
-            continue
-        for hours, run_id in gaps:
-            r = got.get((job, run_id))
-            if r is not None:
-                assert abs(r.gap_hours - hours) < 1e-6 and hours > 3 * r.median_gap_hours
-            else:
-                med = sorted(g for g, _ in gaps)
-                # not reported: at most three times some gap near the median
-                assert hours <= 3 * med[-1]
-    assert all(r.gap_hours > 3 * r.median_gap_hours for r in got.values())
+        median = sorted(hours for hours, _ in gaps)[(len(gaps) - 1) // 2] if gaps else 0
+        want |= {(job, run_id): hours for hours, run_id in gaps if median > 0 and hours > 3 * median}
+    assert want and {k: r.gap_hours for k, r in got.items()} == pytest.approx(want)
