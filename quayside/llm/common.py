@@ -6,8 +6,9 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
-
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 #: A word: a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -23,6 +24,15 @@ def short_batches(df: DataFrame) -> None:
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def row_key(docs: DataFrame, tie: Column) -> Column:
+    """``doc_id`` and ``tie`` as one key, in which nulls are equal.
+
+    Its fields may be null, as in keys read from a table: joins would otherwise cast it, and shuffle texts anew for that.
+    """
+    fields = [StructField("doc_id", docs.schema["doc_id"].dataType), StructField("tie", LongType())]
+    return F.struct("doc_id", tie.alias("tie")).cast(StructType(fields))
+
+
 def columns_besides(df: DataFrame, names: Sequence[str]) -> list[str]:
     """The columns of ``df`` but for ``names``, whatever their case; quoted, so that dots in them do no harm."""
     taken = {n.lower() for n in names}

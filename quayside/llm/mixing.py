@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from quayside.llm.common import WORD
+from quayside.llm.common import WORD, row_key
 from quayside.session import stored
 from quayside.sources.tables import read_table
 
@@ -198,7 +198,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     pieces = F.flatten(F.transform("mix_ranges", lambda r: F.slice(words, (r["first"] + 1).cast("int"), r["words"].cast("int"))))
     whole = F.aggregate("mix_ranges", F.lit(0).cast("long"), lambda n, r: n + r["words"]) == F.col("mix_size")
     # Repeated rows are equal: one of them serves all rows of the mix that name it.
-    once = docs.withColumn("mix_of", F.struct("doc_id", row_hash(docs).alias("tie"))).repartition("mix_of").dropDuplicates(["mix_of"])
+    once = docs.withColumn("mix_of", row_key(docs, row_hash(docs))).repartition("mix_of").dropDuplicates(["mix_of"])
     out = once.join(chosen, F.col("mix_of") == F.col("mix_key"))
     out = out.withColumn("text", F.when(whole, F.col("text")).otherwise(F.array_join(pieces, "")))
     if "n_chars" in docs.columns:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.common import WORD
+from quayside.llm.common import WORD, row_key
 from quayside.session import stored
 from quayside.sources.tables import read_table
 
@@ -125,7 +125,7 @@ def sketched(docs: DataFrame) -> DataFrame:
     """``document_sketches`` of any ``docs`` with ``doc_id, text``."""
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # Rows with equal keys are equal, so their texts are needed once. Structs of nulls are equal too.
-    docs = docs.select(F.struct("doc_id", F.xxhash64("text").alias("tie")).alias("key"), "text")
+    docs = docs.select(row_key(docs, F.xxhash64("text")).alias("key"), "text")
     texts = docs.repartition("key").dropDuplicates(["key"])
     heads = texts.join(following(docs.select("key")), "key").select(F.col("previous").alias("key"), F.col("text").alias("next_text"))
     half = F.floor(F.length("text") / 2).cast("int")
