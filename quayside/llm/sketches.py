@@ -65,7 +65,12 @@ def _let(value: Column, body) -> Column:
 
 def merged(a: Column, b: Column) -> Column:
     """The sketch of two sketches' texts taken together."""
-    return _sketch(F.least(a["below"], b["below"]), F.sort_array(F.array_union(a["hashes"], b["hashes"])))
+
+    def union(both: Column) -> Column:
+        x, y = both["a"], both["b"]
+        return _sketch(F.least(x["below"], y["below"]), F.sort_array(F.array_union(x["hashes"], y["hashes"])))
+
+    return _let(F.struct(a.alias("a"), b.alias("b")), union)
 
 
 def compared(a: Column, b: Column) -> Column:

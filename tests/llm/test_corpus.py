@@ -161,7 +161,8 @@ def test_merged_sketches_keep_containment(spark):
     long, third = words(1, 204), words(2, 3000)
     short = " ".join(long.split()[70:120])
     frame = spark.createDataFrame([(short, long, third)], "a string, b string, c string")
-    a, b, c = (sketches.sketch(F.col(x)) for x in "abc")
+    frame = frame.select(*[sketches.sketch(F.col(x)).alias(x) for x in "abc"]).checkpoint()
+    a, b, c = (F.col(x) for x in "abc")
     got = frame.select(
         sketches.compared(a, b)["containment"],
         sketches.compared(a, sketches.merged(b, c))["containment"],
