@@ -45,6 +45,19 @@ def _records(spark, rows):
     return spark.createDataFrame(values, KAFKA_SCHEMA)
 
 
+def _export_in_files(spark, folder, *records):
+    """A made-up export of two files: (value, offset, minute) records of the JSON topic, all with one key."""
+    start = dt.datetime(2025, 4, 1, 9, tzinfo=dt.timezone.utc)
+    rows = [(b"k", v.encode(), M.JSON_TOPIC, 0, o, start + dt.timedelta(minutes=m), 0) for v, o, m in records]
+    spark.createDataFrame(rows, KAFKA_SCHEMA).repartition(2, "offset").write.parquet(f"{folder}/messages.parquet")
+    return str(folder)
+
+
+def test_retries_dropped_over_an_export_of_several_files(spark, tmp_path):
+    folder = _export_in_files(spark, tmp_path, ("a", 0, 0), ("a", 1, 5), ("b", 2, 5), ("a", 3, 40))
+    assert sorted(r.offset for r in S.dedupe_retried_messages_job(spark, folder).collect()) == [0, 2, 3]
+
+
 def test_restarted_stream_ignores_new_starting_offsets(spark, tmp_path):
     spec = {
         "source": {"folder": f"{tmp_path}/in", "topic": "t"}, "schema": "n bigint",
