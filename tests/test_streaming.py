@@ -63,6 +63,20 @@ def test_current_state_of_an_export_of_several_files(spark, tmp_path):
     assert sorted((r.id, r.offset) for r in S.stream_bronze_upsert_job(spark, folder).collect()) == [(7, 2), (8, 1)]
 
 
+def _configured(spark, tmp_path, starts):
+    folder = _export_in_files(spark, tmp_path, ('{"n": 1}', 1, 0), ('{"n": 2}', 2, 0), ('{"n": 3}', 3, 0))
+    spec = stream_spec_from_dict({
+        "source": {"folder": folder, "pattern": "messages.parquet", "topic": M.JSON_TOPIC, "starting_offsets": starts},
+        "schema": "n bigint", "output_path": f"{tmp_path}/out", "checkpoint": f"{tmp_path}/checkpoint",
+    })
+    B.run_to_completion(B.start_stream(spark, spec, available_now=True))
+    return sorted(r.n for r in spark.read.schema("n bigint").parquet(spec.output_path).collect())
+
+
+def test_configured_stream_reads_an_export_of_several_files(spark, tmp_path):
+    assert _configured(spark, tmp_path, "earliest") == [1, 2, 3]
+
+
 def test_restarted_stream_ignores_new_starting_offsets(spark, tmp_path):
     spec = {
         "source": {"folder": f"{tmp_path}/in", "topic": "t"}, "schema": "n bigint",
