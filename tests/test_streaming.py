@@ -58,6 +58,11 @@ def test_retries_dropped_over_an_export_of_several_files(spark, tmp_path):
     assert sorted(r.offset for r in S.dedupe_retried_messages_job(spark, folder).collect()) == [0, 2, 3]
 
 
+def test_activity_loaded_from_an_export_of_several_files(spark, tmp_path):
+    folder = _export_in_files(spark, tmp_path, ('{"id": 7}', 0, 0), ('{"id": 8}', 1, 0), ('{"id": 7}', 2, 0))
+    assert sorted(r.id for r in S.stream_json_to_bronze_job(spark, folder).collect()) == [7, 7, 8]
+
+
 def test_current_state_of_an_export_of_several_files(spark, tmp_path):
     folder = _export_in_files(spark, tmp_path, ('{"id": 7}', 0, 0), ('{"id": 8}', 1, 0), ('{"id": 7}', 2, 0))
     assert sorted((r.id, r.offset) for r in S.stream_bronze_upsert_job(spark, folder).collect()) == [(7, 2), (8, 1)]
