@@ -82,6 +82,10 @@ def test_configured_stream_reads_an_export_of_several_files(spark, tmp_path):
     assert _configured(spark, tmp_path, "earliest") == [1, 2, 3]
 
 
+def test_topic_taken_over_from_an_export_of_several_files(spark, tmp_path):
+    assert _configured(spark, tmp_path, {M.JSON_TOPIC: {"0": 2}}) == [2, 3]
+
+
 def test_restarted_stream_ignores_new_starting_offsets(spark, tmp_path):
     spec = {
         "source": {"folder": f"{tmp_path}/in", "topic": "t"}, "schema": "n bigint",
