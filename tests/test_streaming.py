@@ -68,6 +68,12 @@ def test_current_state_of_an_export_of_several_files(spark, tmp_path):
     assert sorted((r.id, r.offset) for r in S.stream_bronze_upsert_job(spark, folder).collect()) == [(7, 2), (8, 1)]
 
 
+def test_throughput_of_an_export_of_several_files(spark, tmp_path):
+    folder = _export_in_files(spark, tmp_path, ("a", 0, 0), ("bcd", 1, 59), ("ef", 2, 60))
+    found = S.topic_throughput_windows_job(spark, folder).orderBy("window_start").collect()
+    assert [(r.messages, r.bytes, r.distinct_keys) for r in found] == [(2, 4, 1), (1, 2, 1)]
+
+
 def _configured(spark, tmp_path, starts):
     folder = _export_in_files(spark, tmp_path, ('{"n": 1}', 1, 0), ('{"n": 2}', 2, 0), ('{"n": 3}', 3, 0))
     spec = stream_spec_from_dict({
