@@ -24,6 +24,8 @@ from quayside.sources.tables import read_table
 # Where a published document lives, relative to the publishing root.
 ACL_PATH_PREFIX = "/unity/"
 ACL_PATH_SUFFIX = "/_acl"
+#: Parts that a group's members are dealt into, so that several tasks share a large group.
+GROUP_PARTS = 32
 
 
 def acl_grants(acl_entries: DataFrame) -> DataFrame:
@@ -134,22 +136,46 @@ def acl_conflicting_grants(acl_entries: DataFrame) -> DataFrame:
 
 
 def object_access_matrix(acl_entries: DataFrame, desired_access: DataFrame) -> DataFrame:
-    """Who can do what on each object, directly or through a desired group membership."""
+    """Who can do what on each object, directly or through a desired group membership.
+
+    Large groups with many grants make far more rows here than there are grants and
+    memberships, so those rows are never shuffled to find repeated ones. Each is made
+    once: by the first group, in order of names, that has both the user and the grant,
+    and by none where a grant names the user.
+    """
     grants = acl_grants(acl_entries)
-    direct = grants.where(F.col("principal_type") == "user").select(
-        "object", normalized("principal").alias("email"), "permission_level", F.lit(True).alias("direct")
+    direct = (
+        grants.where(F.col("principal_type") == "user")
+        .select("object", normalized("principal").alias("email"), "permission_level")
+        .distinct()
     )
-    via_group = (
+    named = direct.groupBy("email").agg(F.collect_list(F.struct("object", "permission_level")).alias("named"))
+    users = desired_memberships(desired_access).groupBy("email").agg(F.collect_list("group_name").alias("groups"))
+    members = _for_each_group(users.join(named, "email", "left"), "user_groups").withColumn(
+        "part", F.pmod(F.xxhash64("email"), F.lit(GROUP_PARTS)).cast("int"))
+    of_groups = (
         grants.where(F.col("principal_type") == "group")
-        .select("object", normalized("principal").alias("group_name"), "permission_level")
-        .join(desired_memberships(desired_access), "group_name")
-        .select("object", "email", "permission_level", F.lit(False).alias("direct"))
+        .groupBy("object", "permission_level")
+        .agg(F.collect_set(normalized("principal")).alias("groups"))
     )
-    return (
-        direct.unionByName(via_group)
-        .groupBy("object", "email", "permission_level")
-        .agg(F.max("direct").alias("direct"))
+    granted = _for_each_group(of_groups, "granted_groups").withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))))
+    # The number is given, as these small inputs would else be joined in few tasks.
+    tasks = int(acl_entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    via_group = (
+        members.repartition(tasks, "group_name", "part")
+        .join(granted.repartition(tasks, "group_name", "part"), ["group_name", "part"])
+        .where(~F.arrays_overlap("user_groups", "granted_groups"))
+        .where(~F.coalesce(F.array_contains("named", F.struct("object", "permission_level")), F.lit(False)))
     )
+    return direct.select("object", "email", "permission_level", F.lit(True).alias("direct")).unionByName(
+        via_group.select("object", "email", "permission_level", F.lit(False).alias("direct")))
+
+
+def _for_each_group(rows: DataFrame, before: str) -> DataFrame:
+    """One row for each of a row's ``groups``, with those that come before it by name in the column ``before``."""
+    return rows.withColumn("group_name", F.explode("groups")).withColumn(
+        before, F.filter("groups", lambda g: g < F.col("group_name"))).drop("groups")
 
 
 def published_grants(published_acls: DataFrame) -> DataFrame:

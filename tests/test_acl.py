@@ -49,3 +49,27 @@ def test_document_rules(spark):
     doc = C.acl_documents(entries).collect()[0].document
     assert doc == ('{"access_control_list":[{"user_name":"a@x","permission_level":"CAN_RUN"},'
                    '{"user_name":"b@x","permission_level":"CAN_RUN"},{"group_name":"eng","permission_level":"CAN_EDIT"}]}')
+
+
+def test_access_through_several_ways_is_listed_once(spark):
+    grants = [
+        ("o1", [(None, "a", "view"), (None, "b", "view"), ("U@x", None, "VIEW"), (None, "B ", "edit")]),
+        ("o2", [(None, "c", "view"), ("w@x", None, "view")]),
+        (None, [(None, "a", "view")]),
+    ]
+    entries = spark.createDataFrame(grants, "object string, permissions array<struct<user: string, group: string, permission: string>>")
+    wanted = [("u@x", ["a", "b"]), ("v@x", ["b", "A"]), ("v@x", ["c", "a"]), (None, ["c"]), (None, ["c"])]
+    matrix = C.object_access_matrix(entries, spark.createDataFrame(wanted, "email string, groups array<string>"))
+    assert sorted((tuple(r) for r in matrix.collect()), key=repr) == sorted([
+        ("o1", "u@x", "VIEW", True), ("o1", "u@x", "EDIT", False), ("o1", "v@x", "VIEW", False), ("o1", "v@x", "EDIT", False),
+        ("o2", "v@x", "VIEW", False), ("o2", "w@x", "VIEW", True), ("o2", None, "VIEW", False),
+        (None, "u@x", "VIEW", False), (None, "v@x", "VIEW", False),
+    ], key=repr)
+
+
+def test_access_rows_are_not_gathered_again(spark):
+    """Members and grants of large groups make too many rows to group or shuffle them after the join."""
+    entries = spark.createDataFrame([("o", [(None, "g", "view")])], "object string, permissions array<struct<user: string, group: string, permission: string>>")
+    matrix = C.object_access_matrix(entries, spark.createDataFrame([("u", ["g"])], "email string, groups array<string>"))
+    above_all_rows = matrix._jdf.queryExecution().optimizedPlan().toString().split("Union")[0]
+    assert "Aggregate" not in above_all_rows and "Repartition" not in above_all_rows
